@@ -31,9 +31,11 @@ def write_csv_folder(df: DataFrame, path: str) -> DataFrame:
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("emptyValue", '""').option("nullValue", "")
      .csv(path))
+    # Nulls are written as bare empty fields and empty strings as "". Reading with a null
+    # marker that never occurs keeps the two apart: bare empty fields come back null.
     return (df.sparkSession.read.schema(df.schema)
             .option("header", "true").option("quote", '"').option("escape", '"').option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", "\u0000").option("emptyValue", "")
             .csv(path))
 
 
