@@ -34,9 +34,14 @@ def catalog_analysis(spark: SparkSession, folder: str, approximate: bool = False
 # ---- stored rows ----------------------------------------------------------------------
 
 def latest_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Current row per (dataset_id, row_index), written as the current-rows table."""
+    """Current row per (dataset_id, row_index), written as the current-rows table.
+
+    Files are sorted by (dataset_id, row_index) inside each task, so Parquet row-group
+    statistics prune lookups by dataset without one folder per dataset per task.
+    """
     out = new_work_dir(spark, "current-rows")
-    latest_rows(_rows(spark, folder)).write.mode("overwrite").partitionBy("dataset_id").parquet(out)
+    latest_rows(_rows(spark, folder)).sortWithinPartitions("dataset_id", "row_index") \
+        .write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("dataset_id", "row_index", "id", "row_data", "versions")
 
 
@@ -248,3 +253,70 @@ def report_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     j = reps.join(reg, "dataset_id").where(F.col("created_at") < F.col("registered_at"))
     lag = F.expr("(unix_micros(created_at) - unix_micros(registered_at)) div 1000000")
     return j.select(F.col("id").alias("report_id"), "dataset_id", lag.cast("long").alias("lag_seconds"))
+
+
+# ---- reference SQL (DuckDB, tables as views) stating what some jobs return --------------
+
+LATEST_STORED_ROWS_SQL = """
+SELECT dataset_id, row_index, max(id) AS id, arg_max(row_data, id) AS row_data, count(DISTINCT id) AS versions
+FROM dataset_rows GROUP BY dataset_id, row_index
+"""
+
+DATASET_HISTORY_SQL = """
+WITH c AS (SELECT dataset_id, count(*) AS n FROM dataset_rows GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY owner_id ORDER BY created_at DESC, id ASC) AS INTEGER) AS rank
+      FROM datasets)
+SELECT owner_id, rank, id, filename, sheet_name, file_type, row_count, column_count, created_at,
+       coalesce(c.n, 0) AS stored_row_count
+FROM r LEFT JOIN c ON c.dataset_id = r.id WHERE rank <= 50
+"""
+
+DATASET_DETAIL_SQL = """
+WITH c AS (SELECT dataset_id, count(*) AS n FROM dataset_rows GROUP BY 1),
+l AS (SELECT dataset_id, arg_max(id, (created_at, id)) AS latest_report_id, max(created_at) AS latest_report_created_at
+      FROM analysis_reports GROUP BY 1)
+SELECT d.id, d.owner_id, d.columns, coalesce(c.n, 0) AS stored_row_count, l.latest_report_id,
+       l.latest_report_created_at
+FROM datasets d LEFT JOIN c ON c.dataset_id = d.id LEFT JOIN l ON l.dataset_id = d.id
+"""
+
+PAGE_ROWS_SQL = """
+WITH hot AS (SELECT dataset_id FROM dataset_rows GROUP BY 1 ORDER BY count(*) DESC, dataset_id ASC LIMIT 1),
+r AS (SELECT row_number() OVER (ORDER BY row_index, id) - 1 AS position, dataset_id, row_index, id, row_data
+      FROM dataset_rows WHERE dataset_id = (SELECT dataset_id FROM hot))
+SELECT position, dataset_id, row_index, id, row_data FROM r WHERE position >= 1000 AND position < 1100
+"""
+
+ORPHAN_STORED_ROWS_SQL = """
+SELECT 'dataset_rows' AS source, dataset_id, count(*) AS rows FROM dataset_rows
+WHERE dataset_id NOT IN (SELECT id FROM datasets) GROUP BY 2
+UNION ALL
+SELECT 'analysis_reports', dataset_id, count(*) FROM analysis_reports
+WHERE dataset_id NOT IN (SELECT id FROM datasets) GROUP BY 2
+UNION ALL
+SELECT 'questions', dataset_id, count(*) FROM questions
+WHERE dataset_id NOT IN (SELECT id FROM datasets) GROUP BY 2
+"""
+
+OWNER_ACTIVITY_SQL = """
+WITH s AS (SELECT d.owner_id, count(*) AS n FROM dataset_rows r JOIN datasets d ON d.id = r.dataset_id GROUP BY 1),
+rep AS (SELECT owner_id, count(*) AS n FROM analysis_reports GROUP BY 1),
+q AS (SELECT asked_by AS owner_id, count(*) AS n FROM questions GROUP BY 1),
+d AS (SELECT owner_id, count(*) AS datasets, min(created_at) AS first_upload, max(created_at) AS last_upload
+      FROM datasets GROUP BY 1)
+SELECT d.owner_id, d.datasets, coalesce(s.n, 0) AS stored_rows, coalesce(rep.n, 0) AS reports,
+       coalesce(q.n, 0) AS questions, d.first_upload, d.last_upload
+FROM d LEFT JOIN s USING (owner_id) LEFT JOIN rep USING (owner_id) LEFT JOIN q USING (owner_id)
+"""
+
+UPLOADS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month, lower(file_type) AS file_type,
+       count(*) AS uploads, sum(row_count) AS reported_rows, count(DISTINCT owner_id) AS owners
+FROM datasets GROUP BY 1, 2
+"""
+
+REPORT_CLOCK_SKEW_SQL = """
+SELECT r.id AS report_id, r.dataset_id,
+       CAST(trunc((epoch_us(r.created_at) - epoch_us(d.created_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM analysis_reports r JOIN datasets d ON d.id = r.dataset_id WHERE r.created_at < d.created_at
+"""

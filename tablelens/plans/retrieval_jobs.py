@@ -127,3 +127,12 @@ def answer_question_batch(spark: SparkSession, folder: str) -> DataFrame:
     q, a, refs, rel, ix, hits = _answer_parts(spark, folder)
     kinds = answers.advice_kind(q, refs, rel, hits)
     return answers.compose_answers(q, kinds, refs, rel, hits, ix.chunks, a.summary)
+
+
+# ---- reference SQL (DuckDB, tables as views) stating what some jobs return --------------
+
+REFERENCED_COLUMNS_SQL = """
+WITH q AS (SELECT DISTINCT question_id, dataset_id, lower(question) AS lq FROM questions),
+c AS (SELECT id AS dataset_id, unnest(columns) AS column FROM datasets)
+SELECT DISTINCT q.question_id, c.column FROM q JOIN c USING (dataset_id) WHERE contains(q.lq, lower(c.column))
+"""

@@ -292,3 +292,49 @@ def query_top_k(spark: SparkSession, folder: str) -> DataFrame:
     top = df.orderBy(F.desc("total_charges"), F.asc("customer_id")).limit(10).select("customer_id", "total_charges")
     w = Window.orderBy(F.desc("total_charges"), F.asc("customer_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "total_charges")
+
+
+# ---- reference SQL (DuckDB, tables as views) stating what some jobs return --------------
+
+QUERY_FILTER_SQL = """
+SELECT customer_id, tenure, contract_type, churn FROM subscribers WHERE tenure > 24
+"""
+
+QUERY_GROUP_COUNT_SQL = """
+SELECT contract_type, count(*) AS n FROM subscribers GROUP BY contract_type
+ORDER BY n DESC, contract_type ASC NULLS LAST
+"""
+
+QUERY_GROUP_AVG_SQL = """
+SELECT churn, avg(CASE WHEN isnan(monthly_charges) THEN NULL ELSE monthly_charges END) AS avg_charge
+FROM subscribers GROUP BY churn
+"""
+
+QUERY_TOP_K_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_charges DESC, customer_id ASC) AS INTEGER) AS rank,
+       customer_id, total_charges
+FROM subscribers WHERE total_charges IS NOT NULL AND NOT isnan(total_charges)
+ORDER BY total_charges DESC, customer_id ASC LIMIT 10
+"""
+
+CATEGORY_COUNTS_SQL = """
+WITH c AS (SELECT coalesce(contract_type, 'Missing') AS value, count(*) AS count FROM subscribers GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, value ASC) AS INTEGER) AS rank, value, count
+FROM c QUALIFY rank <= 15
+"""
+
+TARGET_DISTRIBUTION_SQL = """
+WITH c AS (SELECT CAST(churn AS VARCHAR) AS class, count(*) AS count FROM subscribers
+           WHERE churn IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, class ASC) AS INTEGER) AS rank, class, count,
+       count / sum(count) OVER () AS share
+FROM c
+"""
+
+TARGET_RATE_BY_CATEGORY_SQL = """
+WITH c AS (SELECT contract_type AS category, count(*) AS count, avg(churn) AS target_rate FROM subscribers
+           WHERE contract_type IS NOT NULL AND churn IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY target_rate DESC, category ASC) AS INTEGER) AS rank, category, count,
+       target_rate
+FROM c
+"""

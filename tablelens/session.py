@@ -34,13 +34,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage by checkpointing into the shared folder.
+    """Compute ``df`` once, write it under the shared checkpoint folder and read it back.
 
     Used for the small findings tables (one row per column, issue or plan step) that
-    many later stages join; it keeps their query plans small and survives executor loss.
+    many later stages join: the written copy cuts their lineage, keeps query plans
+    small, and survives the loss of the executors that computed it.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = new_work_dir(spark, "findings")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
