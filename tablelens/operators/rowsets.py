@@ -98,8 +98,9 @@ def from_dataframe(df: DataFrame, dataset_id: str, order_col: str = ORD) -> RowS
     return RowSet(rows, columns, typed=True)
 
 
-def _variant_cell(v: Column) -> Column:
-    t = F.schema_of_variant(v)
+def _variant_cell(x: Column) -> Column:
+    """Cell struct from ``struct<t: type name, v: variant>`` (the type is computed once per value)."""
+    t, v = x["t"], x["v"]
     kind = (
         F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
@@ -109,7 +110,8 @@ def _variant_cell(v: Column) -> Column:
         .otherwise(F.lit("other"))
     )
     text = F.when(t == "STRING", v.cast("string")).otherwise(F.to_json(v))
-    num = F.when(kind.isin("int", "float"), F.try_variant_get(v, "$", "double"))
+    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    num = F.when(numeric, F.to_json(v).cast("double"))
     return F.when(kind.isNull(), F.lit(None).cast(CELL)).otherwise(
         F.struct(kind.alias("kind"), text.alias("text"), num.alias("num"))
     )
@@ -129,10 +131,9 @@ def from_stored(dataset_rows: DataFrame, registry: DataFrame) -> RowSet:
         "columns",
         F.from_json("row_data", "map<string,variant>").alias("m"),
     )
-    rows = parsed.select(
-        "dataset_id", ORD,
-        F.transform("columns", lambda c: _variant_cell(F.element_at(F.col("m"), c))).alias("vals"),
-    )
+    typed = F.transform("columns", lambda c: F.struct(
+        F.schema_of_variant(F.element_at(F.col("m"), c)).alias("t"), F.element_at(F.col("m"), c).alias("v")))
+    rows = parsed.select("dataset_id", ORD, F.transform(typed, _variant_cell).alias("vals"))
     columns = registry.select(
         F.col("id").alias("dataset_id"),
         F.posexplode("columns").alias("p", "column"),

@@ -21,3 +21,16 @@ def test_exact_quantiles_match_numpy_on_skewed_groups(spark):
         q1, q3 = np.quantile(vals, [0.25, 0.75])
         assert got[g][2] == len(vals)
         assert got[g][0] == q1 and got[g][1] == q3, (g, got[g], q1, q3)
+
+
+def test_refinement_passes_give_the_same_answer(spark):
+    rnd = random.Random(9)
+    rows = [("hot", round(rnd.gauss(0, 1), 4)) for _ in range(20000)] + [("cold", float(i)) for i in range(50)]
+    rows += [("hot", 5.0)] * 3000                       # one heavy repeated value
+    df = spark.createDataFrame(rows, "g string, num double")
+    weighted = df.groupBy("g", "num").agg(F.count(F.lit(1)).alias("cnt"))
+    got = {r.g: (r.q0, r.q1, r.q2) for r in
+           exact_quantiles(weighted, ["g"], [0.25, 0.5, 0.999], buckets=8, max_exact=50).collect()}
+    for g in ("hot", "cold"):
+        vals = np.array([v for gg, v in rows if gg == g])
+        assert got[g] == tuple(np.quantile(vals, [0.25, 0.5, 0.999])), g
