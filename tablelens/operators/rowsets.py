@@ -83,12 +83,12 @@ def _typed_cell(name: str, dt: T.DataType) -> Column:
 
 
 def from_dataframe(df: DataFrame, dataset_id: str, order_col: str = ORD) -> RowSet:
-    """Row set of a single typed table. ``order_col`` gives table order."""
+    """Row set of a single typed table. ``order_col`` (any orderable type) gives table order."""
     spark = df.sparkSession
     fields = [f for f in df.schema.fields if f.name != order_col]
     rows = df.select(
         F.lit(dataset_id).alias("dataset_id"),
-        F.col(order_col).cast("long").alias(ORD),
+        F.col(order_col).alias(ORD),
         F.array(*[_typed_cell(f.name, f.dataType) for f in fields]).alias("vals"),
     )
     columns = spark.createDataFrame(

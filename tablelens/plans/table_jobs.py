@@ -20,9 +20,9 @@ from tablelens.sources.tables import ORD, load, nan_to_null
 TABLE = "subscribers"
 
 
-def subscribers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer table with its file-order position ``_ord``."""
-    return load(spark, folder, TABLE, ordered=True)
+def subscribers(spark: SparkSession, folder: str, dense: bool = False) -> DataFrame:
+    """The customer table with its file order ``_ord`` (0-based positions with ``dense``)."""
+    return load(spark, folder, TABLE, ordered=True, dense=dense)
 
 
 def analysis(spark: SparkSession, folder: str, language: str = "en", approximate: bool = False) -> Analysis:
@@ -234,7 +234,7 @@ def analyze_table_workflow(spark: SparkSession, folder: str) -> DataFrame:
 # ---- export -----------------------------------------------------------------------------
 
 def json_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    df = subscribers(spark, folder)
+    df = subscribers(spark, folder, dense=True)
     return json_records(df).select(F.col(ORD).alias("row_no"), "json")
 
 
@@ -242,7 +242,7 @@ def snapshot_rows(spark: SparkSession, folder: str, dataset_id: str = "subscribe
     """Store the table as JSON rows under ``dataset_id`` (partitioned by dataset) and read them back."""
     from tablelens.sources.sinks import snapshot_rows as snap
     out = new_work_dir(spark, "stored-rows")
-    rows = snap(subscribers(spark, folder), dataset_id)
+    rows = snap(subscribers(spark, folder, dense=True), dataset_id)
     rows.write.mode("append").partitionBy("dataset_id").parquet(out)
     return spark.read.parquet(out).where(F.col("dataset_id") == dataset_id).select("dataset_id", "row_index", "row_data")
 
@@ -268,7 +268,7 @@ def upsert_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 # ---- typical ad-hoc queries --------------------------------------------------------------
 
 def query_preview(spark: SparkSession, folder: str) -> DataFrame:
-    df = subscribers(spark, folder)
+    df = subscribers(spark, folder, dense=True)
     cols = [c for c in df.columns if c != ORD]
     return df.where(F.col(ORD) < 20).select(F.col(ORD).cast("int").alias("row_no"), *cols)
 

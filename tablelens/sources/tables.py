@@ -1,9 +1,12 @@
 """Reading tables with a stable row order.
 
 Several rules look at the "first" values of a column, so a table read from files
-carries ``_ord``: its 0-based position in file order (files sorted by path, rows by
-their index inside the file). Positions come from per-file row counts and a running
-offset over the file list, so no global sort or single-task window over rows is needed.
+carries ``_ord``, its place in file order (files sorted by path, rows by their index
+inside the file). By default ``_ord`` is the pair ``(file_path, row_index)`` taken from
+the scan's metadata, which orders rows at no extra cost. Jobs that print 0-based row
+numbers ask for ``dense=True``: per-file row counts and a running offset over the file
+list then give exact positions, still without a global sort or a single-task window
+over rows.
 """
 
 from __future__ import annotations
@@ -14,13 +17,13 @@ from pyspark.sql import functions as F
 ORD = "_ord"
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table and add ``_ord``, the 0-based row position in file order."""
-    base = (
-        spark.read.format(fmt).load(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_rix", F.col("_metadata.row_index"))
-    )
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", dense: bool = False) -> DataFrame:
+    """Read a table and add ``_ord``: (file, row) order, or the 0-based position with ``dense``."""
+    raw = spark.read.format(fmt).load(path)
+    if not dense:
+        return raw.withColumn(ORD, F.struct(F.col("_metadata.file_path").alias("file"),
+                                            F.col("_metadata.row_index").alias("row")))
+    base = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn("_rix", F.col("_metadata.row_index"))
     return with_file_order(base, "_file", "_rix").drop("_file", "_rix")
 
 
@@ -45,11 +48,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str, ordered: bool = False) -> DataFrame:
-    """Load the table ``name`` from ``folder``; with ``ordered`` it carries ``_ord``."""
+def load(spark: SparkSession, folder: str, name: str, ordered: bool = False, dense: bool = False) -> DataFrame:
+    """Load the table ``name`` from ``folder``; with ``ordered`` it carries ``_ord`` (see ``read_table``)."""
     path = table_path(folder, name)
     if ordered:
-        return read_table(spark, path)
+        return read_table(spark, path, dense=dense)
     return spark.read.parquet(path)
 
 
