@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.numbers import double_text
 from tablelens.plans.workflow import Analysis
 from tablelens.settings import DEFAULT
 
@@ -153,7 +154,8 @@ def sql_prompt_rows(questions: DataFrame, a: Analysis, registry: DataFrame) -> D
     """
     first3 = a.tp.sample.where(F.col("rn") <= 3).select(
         "dataset_id", "col_pos", "rn",
-        F.when(F.col("kind") == "string", _str(F.col("text"))).otherwise(F.col("text")).alias("j"))
+        F.when(F.col("kind") == "string", _str(F.col("text")))
+        .when(F.col("kind") == "float", double_text(F.col("num"))).otherwise(F.col("text")).alias("j"))
     ex = first3.groupBy("dataset_id", "col_pos").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rn", "j"))), lambda x: x["j"]).alias("examples"))
     cols = a.tp.columns.join(a.profile.select("dataset_id", "col_pos", "smart_type"), ["dataset_id", "col_pos"], "left") \

@@ -320,3 +320,37 @@ SELECT r.id AS report_id, r.dataset_id,
        CAST(trunc((epoch_us(r.created_at) - epoch_us(d.created_at)) / 1000000.0) AS BIGINT) AS lag_seconds
 FROM analysis_reports r JOIN datasets d ON d.id = r.dataset_id WHERE r.created_at < d.created_at
 """
+
+
+# ---- catalogue-wide column checks ------------------------------------------------------
+
+def column_type_conflicts(profile: DataFrame) -> DataFrame:
+    """column, dtypes, smart_types, datasets: column names typed differently across datasets.
+
+    The same header uploaded many times should read the same way; a name that is
+    ``bigint`` in one upload and ``string`` in another points at dirty exports.
+    """
+    g = profile.where(F.col("smart_type") != "empty_field").groupBy("column").agg(
+        F.array_sort(F.collect_set("dtype")).alias("dtypes"),
+        F.array_sort(F.collect_set("smart_type")).alias("smart_types"),
+        F.count(F.lit(1)).alias("datasets"))
+    return g.where((F.size("dtypes") > 1) | (F.size("smart_types") > 1))
+
+
+def catalog_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return column_type_conflicts(catalog_analysis(spark, folder).profile)
+
+
+def missing_by_column_name(profile: DataFrame) -> DataFrame:
+    """column, datasets, rows, missing, missing_rate, worst_rate: missing values per column name."""
+    return profile.groupBy("column").agg(
+        F.count(F.lit(1)).alias("datasets"),
+        F.sum("n").cast("long").alias("rows"),
+        F.sum("missing_count").cast("long").alias("missing"),
+        F.max("missing_rate").alias("worst_rate"),
+    ).withColumn("missing_rate", F.col("missing") / F.greatest(F.col("rows"), F.lit(1))) \
+        .select("column", "datasets", "rows", "missing", "missing_rate", "worst_rate")
+
+
+def catalog_missing_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_by_column_name(catalog_analysis(spark, folder).profile)

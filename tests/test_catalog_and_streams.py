@@ -106,3 +106,16 @@ def test_csv_and_jsonl_round_trips(spark, scratch):
     text = "".join(open(os.path.join(scratch, "jsonl", f), encoding="utf-8").read()
                    for f in os.listdir(os.path.join(scratch, "jsonl")) if f.endswith(".json"))
     assert "问题" in text and "\\u" not in text and len(text.strip().splitlines()) == 2
+
+
+def test_catalogue_column_checks(spark):
+    from tablelens.plans.catalog_jobs import column_type_conflicts, missing_by_column_name
+    prof = spark.createDataFrame(
+        [("d1", "age", "bigint", "numerical_feature", 10, 2, 0.2), ("d2", "age", "string", "categorical_feature", 5, 0, 0.0),
+         ("d3", "age", "bigint", "numerical_feature", 5, 5, 1.0), ("d1", "name", "string", "categorical_feature", 10, 1, 0.1),
+         ("d2", "name", "string", "categorical_feature", 5, 0, 0.0), ("d3", "gone", "string", "empty_field", 5, 5, 1.0)],
+        "dataset_id string, column string, dtype string, smart_type string, n long, missing_count long, missing_rate double")
+    c = {r.column: (r.dtypes, r.datasets) for r in column_type_conflicts(prof).collect()}
+    assert c == {"age": (["bigint", "string"], 3)}
+    m = {r.column: (r.datasets, r.rows, r.missing, r.missing_rate, r.worst_rate) for r in missing_by_column_name(prof).collect()}
+    assert m["age"] == (3, 20, 7, 7 / 20, 1.0) and m["name"] == (2, 15, 1, 1 / 15, 0.1)
