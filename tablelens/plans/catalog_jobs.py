@@ -354,3 +354,19 @@ def missing_by_column_name(profile: DataFrame) -> DataFrame:
 
 def catalog_missing_by_column(spark: SparkSession, folder: str) -> DataFrame:
     return missing_by_column_name(catalog_analysis(spark, folder).profile)
+
+REGISTRY_CONSISTENCY_SQL = """
+WITH idx AS (SELECT dataset_id, count(DISTINCT row_index) AS stored_distinct, max(row_index) AS mx,
+                    count(DISTINCT CASE WHEN row_index >= 0 THEN row_index END) AS nn
+             FROM dataset_rows GROUP BY 1),
+keys AS (SELECT DISTINCT dataset_id, unnest(json_keys(row_data)) AS k FROM dataset_rows),
+kk AS (SELECT dataset_id, list(k) AS ks FROM keys GROUP BY 1),
+j AS (SELECT d.id, d.row_count, coalesce(idx.stored_distinct, 0) AS stored_distinct,
+             CASE WHEN idx.mx IS NULL OR idx.mx < 0 THEN 0 ELSE idx.mx + 1 - idx.nn END AS gap_count,
+             list_sort(list_distinct(list_filter(coalesce(kk.ks, []), lambda x: NOT list_contains(d.columns, x)))) AS extra_keys,
+             list_sort(list_distinct(list_filter(d.columns, lambda x: NOT list_contains(coalesce(kk.ks, []), x)))) AS unfilled_columns
+      FROM datasets d LEFT JOIN idx ON idx.dataset_id = d.id LEFT JOIN kk ON kk.dataset_id = d.id)
+SELECT id, row_count, stored_distinct, gap_count, extra_keys, unfilled_columns,
+       row_count = stored_distinct AND gap_count = 0 AND len(extra_keys) = 0 AND len(unfilled_columns) = 0 AS ok
+FROM j
+"""
