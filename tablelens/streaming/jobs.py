@@ -15,38 +15,63 @@ from tablelens.operators.retrieval import RetrievalIndex
 from tablelens.plans.ingest import Uploads
 from tablelens.streaming.common import batch_writer, read_batches, start
 
-PARTS_SCHEMA = "dataset_id string, row_index bigint, id bigint, copies bigint, batch_id int"
+DELTA_SCHEMA = "dataset_id string, n bigint, max_id bigint, batch_id int"
 
 
-def stored_row_counts(spark: SparkSession, rows: DataFrame, work: str, available_now: bool = True):
-    """Count stored rows per dataset as they arrive.
+class QueryGroup:
+    """Several streaming queries fed by one source; ``awaitTermination`` waits for all, then runs ``after``."""
 
-    Each batch is reduced to (dataset_id, row_index, id, copies) partials; the counts table
-    is rebuilt from the partials after every batch and replaced in place.
-    """
-    parts = f"{work}/partials"
+    def __init__(self, queries, after=None):
+        self.queries = queries
+        self.after = after
 
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.groupBy("dataset_id", "row_index", "id").agg(F.count(F.lit(1)).alias("copies"))
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+        if self.after is not None:
+            self.after()
 
-    write_parts = batch_writer(parts, build)
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_parts(batch, batch_id)
-        counts_from_partials(read_batches(spark, parts, PARTS_SCHEMA)).write.mode("overwrite").parquet(f"{work}/counts")
 
-    return start(rows, handle, f"{work}/checkpoint", available_now)
+def stored_row_counts(spark: SparkSession, rows: DataFrame, work: str, available_now: bool = True) -> QueryGroup:
+    """Count stored rows per dataset as they arrive, incrementally.
 
-
-def counts_from_partials(p: DataFrame) -> DataFrame:
-    """dataset_id, stored_rows, distinct_rows, replayed_rows, max_id from row partials."""
-    per_id = p.groupBy("dataset_id", "row_index", "id").agg(F.sum("copies").alias("copies"))
-    return per_id.groupBy("dataset_id").agg(
-        F.sum("copies").cast("long").alias("stored_rows"),
-        F.count_distinct("row_index").alias("distinct_rows"),
-        F.sum(F.col("copies") - 1).cast("long").alias("replayed_rows"),
-        F.max("id").alias("max_id"),
-    )
+    Three queries share the source. One counts raw rows and the largest id; two keep the
+    first occurrence of each (dataset_id, row_index) and of each id with Spark's stateful
+    ``dropDuplicates``, so a batch costs work proportional to the batch, not the history.
+    Each writes per-dataset deltas under its own checkpoint; ``counts`` is rebuilt from
+    the (small) delta tables.
+    """
+    def per_dataset(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id"))
+
+    q_all = start(rows, batch_writer(f"{work}/all", per_dataset), f"{work}/checkpoint/all", available_now)
+    q_keys = start(rows.dropDuplicates(["dataset_id", "row_index"]), batch_writer(f"{work}/keys", per_dataset),
+                   f"{work}/checkpoint/keys", available_now)
+    q_ids = start(rows.dropDuplicates(["id"]), batch_writer(f"{work}/ids", per_dataset),
+                  f"{work}/checkpoint/ids", available_now)
+
+    def refresh() -> None:
+        counts_from_deltas(spark, work).write.mode("overwrite").parquet(f"{work}/counts")
+
+    return QueryGroup([q_all, q_keys, q_ids], refresh)
+
+
+def counts_from_deltas(spark: SparkSession, work: str) -> DataFrame:
+    """dataset_id, stored_rows, distinct_rows, replayed_rows, max_id from the per-batch deltas."""
+    def total(name: str, alias: str) -> DataFrame:
+        return read_batches(spark, f"{work}/{name}", DELTA_SCHEMA).groupBy("dataset_id").agg(
+            F.sum("n").cast("long").alias(alias), F.max("max_id").alias(f"{alias}_max"))
+    j = total("all", "stored_rows").join(total("keys", "distinct_rows"), "dataset_id", "left") \
+        .join(total("ids", "distinct_ids"), "dataset_id", "left")
+    return j.select(
+        "dataset_id", "stored_rows",
+        F.coalesce("distinct_rows", F.lit(0)).cast("long").alias("distinct_rows"),
+        (F.col("stored_rows") - F.coalesce("distinct_ids", F.lit(0))).cast("long").alias("replayed_rows"),
+        F.col("stored_rows_max").alias("max_id"))
 
 
 def screen_replies(spark: SparkSession, replies: DataFrame, work: str, available_now: bool = True):
