@@ -46,6 +46,57 @@ METRIC_ZH = [
     ("1 distinct value (", "1 个唯一值（"), (")", "）"),
 ]
 
+# Chinese forms of the fixed messages in findings (details, advice, reasons, rationales).
+MESSAGE_ZH = {
+    "A column with one value carries no information for comparisons or models.": "只有一个取值的字段对比较和建模没有信息量。",
+    "A numeric column with enough distinct values for distributions and correlations.": "数值字段取值足够多，适合做分布和相关性分析。",
+    "Check whether the repeats are real repeat events or accidental copies, and drop the copies if accidental.":
+        "确认重复行是真实的重复事件还是误复制；若为误复制则删除。",
+    "Every value is missing, so the column cannot be analysed yet.": "该字段全部缺失，暂时无法分析。",
+    "Few repeated values, so the column groups rows into categories.": "取值少且重复，适合作为类别分组。",
+    "Find out whether a missing time means an unfinished event before imputing or filtering.":
+        "填补或过滤前，先确认时间缺失是否表示事件尚未完成。",
+    "Find out why values are missing before deleting or imputing them.": "删除或填补前，先查明缺失原因。",
+    "Group rare values, derive text features, or leave the raw column out.": "合并稀有取值、提取文本特征，或不使用原始字段。",
+    "Identifiers link records but are not features to analyse.": "标识字段用于关联记录，不应作为分析特征。",
+    "Impute with the median, add a missing-value flag, or drop the column if too little remains.":
+        "可用中位数填补、增加缺失标记，或在剩余数据过少时删除该字段。",
+    "Keep blanks as empty text only when absence means something; otherwise trace the collection gap.":
+        "仅当空白有业务含义时保留为空文本，否则排查采集缺口。",
+    "Keep it for joins and tracing; leave it out of statistics and models.": "保留用于关联和追踪，不纳入统计和建模。",
+    "Leave it out unless the constant itself matters to the business.": "除非该常量本身有业务意义，否则不纳入分析。",
+    "Leave the column out or repair the upstream collection.": "不使用该字段，或修复上游采集。",
+    "Long or mostly distinct strings, which read as free text.": "字符串较长或大多不同，属于自由文本。",
+    "Missing values skew summaries and charts and break many model features.": "缺失值会扭曲汇总和图表，并影响模型特征。",
+    "Most leading values read as dates or date-times.": "大部分前列取值可解析为日期或日期时间。",
+    "No rule matched; review the column by hand.": "没有规则匹配，请人工复核该字段。",
+    "Repeated rows inflate counts and weight some records twice in models.": "重复行会夸大计数，并使部分记录在模型中被重复加权。",
+    "Shows how evenly the target classes are represented.": "展示目标各类别的均衡程度。",
+    "Shows spread, skew and extreme values of a numeric column.": "展示数值字段的离散程度、偏度和极端值。",
+    "Shows volume over time and gaps in the record.": "展示随时间变化的数据量和记录缺口。",
+    "Shows which categories dominate and how many rows each holds.": "展示占主导的类别及各类别行数。",
+    "Shows which numeric columns move together.": "展示哪些数值字段同向变化。",
+    "So many distinct values make group comparisons noisy and features sparse.": "取值过多会使分组比较噪声大、特征稀疏。",
+    "Split with stratification and judge models by precision, recall, F1 or PR-AUC rather than accuracy.":
+        "采用分层划分，并用精确率、召回率、F1 或 PR-AUC 而非准确率评估模型。",
+    "The column holds no value at all.": "该字段没有任何取值。",
+    "The name or the near-unique values mark an identifier rather than a feature.": "字段名或近乎唯一的取值表明这是标识字段而非特征。",
+    "The name reads like a label or outcome and there are few classes.": "字段名像标签或结果，且类别较少。",
+    "Use an explicit 'Unknown' category, the most frequent value, or drop affected rows, as the meaning allows.":
+        "视业务含义使用“未知”类别、众数填补或删除相关行。",
+    "Values fall outside the 1.5 IQR fences.": "存在超出 1.5 倍四分位距范围的取值。",
+    "With an uneven target, accuracy hides poor results on the rare classes.": "目标不均衡时，准确率会掩盖少数类别上的较差表现。",
+}
+
+# Fragments of the outlier advice, whose bounds vary.
+ADVICE_ZH = [
+    ("Values outside [", "超出 ["),
+    ("] may be real extremes or entry errors; check them, then cap or transform if needed.",
+     "] 的取值可能是真实极端值或录入错误；请核查，必要时截断或变换。"),
+]
+
+MESSAGE_COLUMNS = ("details", "recommendation", "reason", "rationale")
+
 ENUM_COLUMNS = ("severity", "scope", "issue_type", "smart_type", "analysis_role", "analysis_type", "chart_type",
                 "priority")
 
@@ -62,6 +113,17 @@ def translate_value(x: Column) -> Column:
     return F.coalesce(F.element_at(_zh_map(), x), x)
 
 
+def translate_message(x: Column) -> Column:
+    """Chinese form of a fixed message, or the text itself."""
+    items = []
+    for k, v in MESSAGE_ZH.items():
+        items += [F.lit(k), F.lit(v)]
+    out = F.coalesce(F.element_at(F.create_map(*items), x), x)
+    for a, b in ADVICE_ZH:
+        out = F.replace(out, F.lit(a), F.lit(b))
+    return out
+
+
 def translate_metric(x: Column) -> Column:
     for a, b in METRIC_ZH:
         x = F.replace(x, F.lit(a), F.lit(b))
@@ -80,5 +142,7 @@ def localize_findings(df: DataFrame, language: str | None, enum_columns: Iterabl
             c = translate_value(c)
         elif f.name == "metric":
             c = translate_metric(c)
+        elif f.name in MESSAGE_COLUMNS and f.dataType.simpleString() == "string":
+            c = translate_message(c)
         cols.append(c.alias(LABEL_ZH.get(f.name, f.name) if rename else f.name))
     return df.select(*cols)

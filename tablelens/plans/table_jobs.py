@@ -219,7 +219,7 @@ def reports(spark: SparkSession, folder: str) -> DataFrame:
 def localize_findings_zh(spark: SparkSession, folder: str) -> DataFrame:
     """Quality issues and profile of the table with Chinese values, labels and metric text."""
     a = analysis(spark, folder, language="zh")
-    iss = a.issues.select("position", "severity", "issue_type", "scope", "column", "metric", "recommendation")
+    iss = a.issues.select("position", "severity", "issue_type", "scope", "column", "metric", "details", "recommendation")
     return localize_findings(iss, "zh")
 
 
