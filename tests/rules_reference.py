@@ -120,3 +120,19 @@ def issues(df: pd.DataFrame, prof: pd.DataFrame) -> list[tuple]:
                 res.append(("high" if share < 0.2 else "medium", "target_imbalance", r.column, None))
     order = {"high": 0, "medium": 1, "low": 2}
     return sorted(res, key=lambda x: (order[x[0]], x[1], x[2]))
+
+
+def plan(prof: pd.DataFrame) -> list[tuple]:
+    """Analysis plan rows (analysis_type, chart_type, columns) from a profile in column order."""
+    by = {t: list(prof.loc[prof.smart_type == t, "column"]) for t in
+          ("numerical_feature", "categorical_feature", "datetime_feature", "target_variable")}
+    out = [("numeric_distribution", "histogram", [c]) for c in by["numerical_feature"][:4]]
+    out += [("category_distribution", "bar_chart", [c]) for c in by["categorical_feature"][:4]]
+    out += [("time_trend", "line_chart", [c]) for c in by["datetime_feature"][:2]]
+    if by["target_variable"]:
+        t = by["target_variable"][0]
+        out.append(("target_distribution", "bar_chart", [t]))
+        out += [("target_by_category", "grouped_bar_chart", [c, t]) for c in by["categorical_feature"][:3]]
+    if len(by["numerical_feature"]) >= 2:
+        out.append(("correlation_heatmap", "heatmap", by["numerical_feature"]))
+    return out[:15]

@@ -33,6 +33,11 @@ def test_subscribers_profile_and_issues(spark, folder):
             (e.missing_count, e.missing_rate, e.unique_count, e.unique_rate, e.smart_type, e.example_values), e.column
     got_issues = [(r.severity, r.issue_type, r.column, r.affected) for r in a.issues.orderBy("position").collect()]
     assert got_issues == ref.issues(pdf, exp)
+    steps = [(r.analysis_type, r.chart_type, list(r.columns)) for r in a.plan.orderBy("step").collect()]
+    assert steps == ref.plan(exp)
+    head = a.insights.where("position = 0").collect()[0]
+    assert (head.rows, head.columns, head.analyses, head.issues) == (len(pdf), len(pdf.columns), len(steps), len(got_issues))
+    assert head.targets == int((exp.smart_type == "target_variable").sum())
 
 
 def _stored_frame(objs, cols):
@@ -63,6 +68,9 @@ def test_catalog_profile_and_issues(spark, folder):
     issues = {}
     for r in cat.issues.orderBy("dataset_id", "position").collect():
         issues.setdefault(r.dataset_id, []).append((r.severity, r.issue_type, r.column, r.affected))
+    plans = {}
+    for r in cat.plan.orderBy("dataset_id", "step").collect():
+        plans.setdefault(r.dataset_id, []).append((r.analysis_type, r.chart_type, list(r.columns)))
     for ds, cols in zip(reg["id"], reg["columns"]):
         sub = latest[latest.dataset_id == ds].sort_values("row_index")
         if len(sub) == 0:
@@ -75,3 +83,24 @@ def test_catalog_profile_and_issues(spark, folder):
             assert (g.dtype, g.missing_count, g.unique_count, g.unique_rate, g.smart_type, g.example_values) == \
                 (dt[e.column], e.missing_count, e.unique_count, e.unique_rate, e.smart_type, e.example_values)
         assert issues.get(ds, []) == ref.issues(df, exp), ds
+        assert plans.get(ds, []) == ref.plan(exp), ds
+
+
+def test_subscriber_monthly_trend(spark, folder):
+    from datetime import datetime
+    vals = [r[0] for r in duckdb.sql(f"select signup_date from '{folder}/subscribers.parquet'").fetchall()]
+    layouts = ("%Y-%m-%d", "%Y/%m/%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%d.%m.%Y", "%m/%d/%Y")
+    exp = {}
+    for v in vals:
+        if v is None:
+            continue
+        for f in layouts:
+            try:
+                d = datetime.strptime(v.strip(), f)
+            except ValueError:
+                continue
+            key = d.date().replace(day=1)
+            exp[key] = exp.get(key, 0) + 1
+            break
+    got = {r.month: r["count"] for r in table_jobs.time_trend(spark, folder).collect()}
+    assert got == exp
