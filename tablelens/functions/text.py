@@ -13,6 +13,11 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def quoted(name: str) -> Column:
+    """Column reference for any column name, dots, spaces and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def trim_ws(x: Column | str) -> Column:
     """Strip leading and trailing Unicode whitespace."""
     return F.regexp_replace(_c(x), rf"(?U)^{WS}+|{WS}+$", "")

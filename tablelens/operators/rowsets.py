@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from tablelens.functions.text import quoted
 from pyspark.sql import types as T
 
 from tablelens.functions.numbers import double_text
@@ -62,7 +64,7 @@ def _kind_of(dt: T.DataType) -> str:
 
 
 def _typed_cell(name: str, dt: T.DataType) -> Column:
-    c = F.col(f"`{name}`")
+    c = quoted(name)
     kind = _kind_of(dt)
     if kind == "float":
         c = F.when(F.isnan(c), F.lit(None)).otherwise(c).cast("double")

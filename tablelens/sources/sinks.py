@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.text import quoted
+
 from tablelens.sources.tables import ORD, nan_to_null
 
 JSON_OPTS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -13,8 +15,8 @@ JSON_OPTS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm
 def json_records(df: DataFrame, order_col: str = ORD) -> DataFrame:
     """Each row as one JSON object (every column a key, null and NaN as null), keeping ``order_col``."""
     cols = [c for c in df.columns if c != order_col]
-    clean = nan_to_null(df.select(order_col, *[F.col(f"`{c}`") for c in cols]))
-    body = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), JSON_OPTS)
+    clean = nan_to_null(df.select(order_col, *[quoted(c) for c in cols]))
+    body = F.to_json(F.struct(*[quoted(c) for c in cols]), JSON_OPTS)
     return clean.select(order_col, body.alias("json"))
 
 

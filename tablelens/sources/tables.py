@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelens.functions.text import quoted
+
 ORD = "_ord"
 
 
@@ -60,8 +62,9 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN in float columns by null, as missing values are treated alike."""
     exprs = []
     for f in df.schema.fields:
+        c = quoted(f.name)
         if f.dataType.typeName() in ("double", "float"):
-            exprs.append(F.when(F.isnan(f.name), F.lit(None)).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name))
+            exprs.append(F.when(F.isnan(c), F.lit(None)).otherwise(c).cast(f.dataType).alias(f.name))
         else:
-            exprs.append(F.col(f.name))
+            exprs.append(c)
     return df.select(*exprs)

@@ -72,3 +72,16 @@ def test_empty_table_columns_and_plan_schema(spark):
     assert "empty_field" in kinds and "missing_values" in kinds
     assert "constant_field" in kinds                       # b has one value
     assert a.plan.columns[:5] == ["dataset_id", "step", "analysis_type", "chart_type", "columns"]
+
+
+def test_odd_column_names(spark):
+    from tablelens.sources.sinks import json_records
+    import json
+    # Column names made up for the test: a dot, spaces, a backtick and a non-ASCII name.
+    df = spark.createDataFrame([(0, 1, "x", 2.5, "甲"), (1, 2, "y", None, "乙")],
+                               "_ord long, `a.b` int, ` spaced name ` string, `odd``tick` double, `名称` string")
+    a = Analysis(from_dataframe(df, "t"))
+    names = [r.column for r in a.profile.orderBy("col_pos").collect()]
+    assert names == ["a.b", " spaced name ", "odd`tick", "名称"]
+    recs = [json.loads(r.json) for r in json_records(df).orderBy("_ord").collect()]
+    assert recs[1] == {"a.b": 2, " spaced name ": "y", "odd`tick": None, "名称": "乙"}
