@@ -155,9 +155,9 @@ class RetrievalIndex:
     def persist_to(self, folder: str) -> "RetrievalIndex":
         """Write chunks, weights and idf under ``folder`` and read them back."""
         spark = self.chunks.sparkSession
-        self.chunks.write.mode("overwrite").parquet(f"{folder}/chunks")
-        self.weights.write.mode("overwrite").parquet(f"{folder}/weights")
-        self.idf.write.mode("overwrite").parquet(f"{folder}/idf")
+        self.chunks.write.mode("errorifexists").parquet(f"{folder}/chunks")
+        self.weights.write.mode("errorifexists").parquet(f"{folder}/weights")
+        self.idf.write.mode("errorifexists").parquet(f"{folder}/idf")
         return RetrievalIndex.load(spark, folder, self.s)
 
     @classmethod

@@ -41,7 +41,7 @@ def latest_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = new_work_dir(spark, "current-rows")
     latest_rows(_rows(spark, folder)).sortWithinPartitions("dataset_id", "row_index") \
-        .write.mode("overwrite").parquet(out)
+        .write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("dataset_id", "row_index", "id", "row_data", "versions")
 
 
@@ -57,9 +57,9 @@ def analyze_stored_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Issues of every stored dataset; also writes profile, summary and quality-summary tables."""
     a = catalog_analysis(spark, folder)
     out = new_work_dir(spark, "catalog-analysis")
-    a.profile.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/profile")
-    a.summary.write.mode("overwrite").parquet(f"{out}/summary")
-    catalog_quality(a, _registry(spark, folder)).write.mode("overwrite").parquet(f"{out}/quality_summary")
+    a.profile.write.mode("errorifexists").partitionBy("dataset_id").parquet(f"{out}/profile")
+    a.summary.write.mode("errorifexists").parquet(f"{out}/summary")
+    catalog_quality(a, _registry(spark, folder)).write.mode("errorifexists").parquet(f"{out}/quality_summary")
     return a.issues.select("dataset_id", "position", "severity", "issue_type", "scope", "column", "affected", "rate")
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tablelens.plans.retrieval_jobs import index
 from tablelens.session import new_work_dir
 from tablelens.streaming import jobs
-from tablelens.streaming.common import read_batches, table_stream
+from tablelens.streaming.common import read_batches, read_latest_version, table_stream
 
 
 def stored_row_count_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "row-count-stream")
     jobs.stored_row_counts(spark, table_stream(spark, folder, "dataset_rows"), work).awaitTermination()
-    return spark.read.parquet(f"{work}/counts")
+    return read_latest_version(spark, f"{work}/counts")
 
 
 def reply_screening_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

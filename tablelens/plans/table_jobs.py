@@ -261,7 +261,7 @@ def upsert_subscribers(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
     ).select("customer_id", "r.tenure", "r.churn", "r.contract_type", "r.monthly_charges", "copies")
     out = new_work_dir(spark, "subscribers-current")
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -100,7 +100,7 @@ class Analysis:
         out = {}
         for name, df in tables.items():
             path = f"{folder}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
             out[name] = path
         return out
 

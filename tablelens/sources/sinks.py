@@ -29,7 +29,7 @@ def snapshot_rows(df: DataFrame, dataset_id: str, order_col: str = ORD) -> DataF
 
 def write_csv_folder(df: DataFrame, path: str) -> DataFrame:
     """Write a header line in every file with RFC 4180 quoting; return the folder read back."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("emptyValue", '""').option("nullValue", "")
      .csv(path))
@@ -43,11 +43,11 @@ def write_csv_folder(df: DataFrame, path: str) -> DataFrame:
 
 def write_jsonl_folder(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per line (non-ASCII kept as characters); return the folder read back."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false") \
+    df.write.mode("errorifexists").option("ignoreNullFields", "false") \
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
     return df.sparkSession.read.schema(df.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
 def write_lines(lines: DataFrame, column: str, path: str) -> None:
     """Write a text column as line-delimited files."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)

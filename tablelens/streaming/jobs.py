@@ -2,7 +2,7 @@
 
 Each job reads its table as a file stream, processes micro-batches with ``foreachBatch``
 and keeps its progress in a checkpoint folder, so a stopped job resumes where it left
-off and a replayed batch overwrites its own output.
+off and a replayed batch writes a new attempt that readers use instead of the old one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import tablequery
 from tablelens.operators.retrieval import RetrievalIndex
 from tablelens.plans.ingest import Uploads
-from tablelens.streaming.common import batch_writer, read_batches, start
+from tablelens.streaming.common import attempt_id, batch_writer, read_batches, start, write_version
 
 DELTA_SCHEMA = "dataset_id string, n bigint, max_id bigint, batch_id int"
 
@@ -55,7 +55,7 @@ def stored_row_counts(spark: SparkSession, rows: DataFrame, work: str, available
                   f"{work}/checkpoint/ids", available_now)
 
     def refresh() -> None:
-        counts_from_deltas(spark, work).write.mode("overwrite").parquet(f"{work}/counts")
+        write_version(counts_from_deltas(spark, work), f"{work}/counts")
 
     return QueryGroup([q_all, q_keys, q_ids], refresh)
 
@@ -96,6 +96,7 @@ def retrieve_questions(spark: SparkSession, questions: DataFrame, index: Retriev
 def ingest_files(spark: SparkSession, files: DataFrame, work: str, available_now: bool = True):
     """Ingest newly arrived upload files; each batch stores, registers and quarantines its own files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = f"{work}/batches/batch_id={batch_id}"
-        Uploads(batch).ingest(out).write.mode("overwrite").parquet(f"{work}/status/batch_id={batch_id}")
+        aid = attempt_id()
+        out = f"{work}/batches/batch_id={batch_id}/attempt={aid}"
+        Uploads(batch).ingest(out).write.parquet(f"{work}/status/batch_id={batch_id}/attempt={aid}")
     return start(files, handle, f"{work}/checkpoint", available_now)

@@ -8,7 +8,7 @@ from tablelens.plans.workflow import Analysis
 from tablelens.sources.sinks import write_csv_folder, write_jsonl_folder
 from tablelens.sources.stored import latest_stored_rows
 from tablelens.streaming import jobs
-from tablelens.streaming.common import dir_stream
+from tablelens.streaming.common import dir_stream, read_batches, read_latest_version
 
 
 def stored(spark):
@@ -63,7 +63,7 @@ def test_row_count_stream_survives_restart(spark, scratch):
     jobs.stored_row_counts(spark, dir_stream(spark, src, schema, max_files=1), work).awaitTermination()
     jobs.stored_row_counts(spark, dir_stream(spark, src, schema, max_files=1), work).awaitTermination()
     got = {r.dataset_id: (r.stored_rows, r.distinct_rows, r.replayed_rows, r.max_id)
-           for r in spark.read.parquet(f"{work}/counts").collect()}
+           for r in read_latest_version(spark, f"{work}/counts").collect()}
     exp = {}
     all_rows = rows.collect()
     for d in {r.dataset_id for r in all_rows}:
@@ -83,7 +83,7 @@ def test_reply_stream_gives_each_reply_once(spark, scratch):
     jobs.screen_replies(spark, dir_stream(spark, src, replies.schema), work).awaitTermination()
     replies.where("reply_id >= 4").coalesce(1).write.mode("append").parquet(src)     # 4, 5 arrive again
     jobs.screen_replies(spark, dir_stream(spark, src, replies.schema), work).awaitTermination()
-    out = spark.read.parquet(f"{work}/verdicts")
+    out = read_batches(spark, f"{work}/verdicts", "reply_id long")
     ids = [r.reply_id for r in out.collect()]
     assert sorted(ids) == list(range(12))
 
