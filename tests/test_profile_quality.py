@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.rowsets import from_dataframe
 from tablelens.plans.workflow import Analysis
-from tests import rules_reference as ref
+from tests import rules_in_python as ref
 
 SCHEMA = ("_ord long, customer_id bigint, signup_date string, gender string, age bigint, fee double, "
           "contract_type string, note string, churn bigint, empty_col string, source string, flag boolean")
@@ -28,7 +28,7 @@ def build_rows(n=240, seed=11):
     return [(i,) + r[1:] for i, r in enumerate(rows)]
 
 
-def test_profile_and_issues_match_reference(spark):
+def test_profile_and_issues_match_the_rules(spark):
     rows = build_rows()
     df = spark.createDataFrame(rows, SCHEMA)
     a = Analysis(from_dataframe(df, "t"))

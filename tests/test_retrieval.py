@@ -18,12 +18,12 @@ FILES = [
 ]
 
 
-def split_reference(text):
+def split_expected(text):
     paras = [p.strip() for p in re.split(r"\n\s*\n", text)]
     return [p for p in paras if p]
 
 
-def pack_reference(paras, budget=900):
+def pack_expected(paras, budget=900):
     chunks, cur, size = [], [], 0
     for p in paras:
         if cur and size + len(p) > budget:
@@ -36,7 +36,7 @@ def pack_reference(paras, budget=900):
     return ["\n\n".join(c) for c in chunks]
 
 
-def tokens_reference(text):
+def tokens_expected(text):
     return [t.lower() for t in re.findall(r"[A-Za-z0-9_]+|[一-鿿]", text)]
 
 
@@ -54,12 +54,12 @@ def test_corpus_chunks_tokens_and_titles(spark):
         name = path.split("/")[-1]
         if name not in titles:
             continue
-        exp = pack_reference(split_reference(text))
+        exp = pack_expected(split_expected(text))
         assert [got[name][i] for i in range(len(got[name]))] == exp
     counts = {(r.source, r.chunk_no, r.token): r["count"] for r in retrieval.chunk_tokens(chunks).collect()}
     for name, per in got.items():
         for no, text in per.items():
-            for tok, c in Counter(tokens_reference(text)).items():
+            for tok, c in Counter(tokens_expected(text)).items():
                 assert counts[(name, no, tok)] == c
 
 
@@ -73,11 +73,11 @@ def test_retrieve_matches_brute_force_cosine(spark):
     hits = ix.search(questions).collect()
     chunks = [(r.source, r.chunk_no, r.text) for r in ix.chunks.collect()]
     n = len(chunks)
-    df = Counter(t for _, _, text in chunks for t in set(tokens_reference(text)))
+    df = Counter(t for _, _, text in chunks for t in set(tokens_expected(text)))
     idf = {t: math.log((n + 1) / (d + 1)) + 1 for t, d in df.items()}
 
     def vec(text):
-        c = Counter(tokens_reference(text))
+        c = Counter(tokens_expected(text))
         tot = sum(c.values())
         return {t: k / tot * idf.get(t, 1.0) for t, k in c.items()}
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tablelens.plans import catalog_jobs, table_jobs
-from tests import rules_reference as ref
+from tests import rules_in_python as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.sqltext import BLOCKED_WORDS, extract_sql, screen_reason
 
 
-def extract_reference(text):
+def extract_expected(text):
     """Plain-Python statement of the extraction rules."""
     if text is None:
         return ""
@@ -23,7 +23,7 @@ def extract_reference(text):
     return re.sub(r";+$", "", s).strip()
 
 
-def screen_reference(sql):
+def screen_expected(sql):
     if not sql.strip():
         return "empty"
     if ";" in sql:
@@ -53,10 +53,10 @@ REPLIES = [
 ]
 
 
-def test_extract_and_screen_match_reference(spark):
+def test_extract_and_screen_match_the_rules(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(REPLIES)], "i int, text string")
     rows = df.select("i", extract_sql(F.col("text")).alias("sql")).withColumn("reason", screen_reason(F.col("sql"))).collect()
     for r in sorted(rows, key=lambda r: r.i):
-        exp = extract_reference(REPLIES[r.i])
+        exp = extract_expected(REPLIES[r.i])
         assert r.sql == exp, (REPLIES[r.i], r.sql, exp)
-        assert r.reason == screen_reference(exp), (exp, r.reason)
+        assert r.reason == screen_expected(exp), (exp, r.reason)
