@@ -6,6 +6,7 @@ import os
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablelens.plans import catalog_jobs, table_jobs
 from tests import rules_in_python as ref
@@ -104,3 +105,29 @@ def test_subscriber_monthly_trend(spark, folder):
             break
     got = {r.month: r["count"] for r in table_jobs.time_trend(spark, folder).collect()}
     assert got == exp
+
+
+def test_catalog_correlations_match_pandas(spark, folder):
+    rows = duckdb.sql(f"select * from '{folder}/dataset_rows.parquet'").df()
+    reg = dict(duckdb.sql(f"select id, columns from '{folder}/datasets.parquet'").fetchall())
+    latest = rows.sort_values("id").groupby(["dataset_id", "row_index"]).tail(1)
+    cat = catalog_jobs.catalog_analysis(spark, folder)
+    nums = {}
+    for r in cat.profile.where("smart_type = 'numerical_feature'").orderBy("col_pos").collect():
+        nums.setdefault(r.dataset_id, []).append(r.column)
+    sets = cat.profile.where("smart_type = 'numerical_feature'").groupBy("dataset_id").agg(
+        F.collect_list("col_pos").alias("positions")).where(F.size("positions") >= 2)
+    got = {(r.dataset_id, r.feature_x, r.feature_y): r.correlation for r in cat.ex.correlations(sets).collect()}
+    exp = {}
+    for ds, cols in nums.items():
+        if len(cols) < 2:
+            continue
+        sub = latest[latest.dataset_id == ds]
+        df, _ = _stored_frame([json.loads(x) for x in sub["row_data"]], reg[ds])
+        c = df[cols].astype(float).corr()
+        for fx in cols:
+            for fy in cols:
+                v = c.loc[fx, fy]
+                if v == v:
+                    exp[(ds, fx, fy)] = round(float(v), 3)
+    assert got == exp
