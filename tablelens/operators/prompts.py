@@ -206,3 +206,15 @@ def complete_prompts(prompts: DataFrame, model: Callable[[str, str], str] | None
 
     src = prompts.select(F.col("prompt_id").cast("string"), "system", "user", "fallback")
     return src.mapInPandas(run, COMPLETION_SCHEMA)
+
+
+def model_answers(local: DataFrame, prompts: DataFrame, model: Callable[[str, str], str] | None) -> DataFrame:
+    """question_id, mode, answer, error: model text where the call succeeds, else the local answer.
+
+    ``local`` has (question_id, answer); ``prompts`` has (question_id, system, user).
+    """
+    table = prompts.join(local.select("question_id", F.col("answer").alias("fallback")), "question_id").select(
+        F.col("question_id").cast("string").alias("prompt_id"), "system", "user", "fallback")
+    done = complete_prompts(table, model, allow_fallback=True)
+    return done.select(F.col("prompt_id").cast("long").alias("question_id"), "mode", F.col("reply").alias("answer"),
+                       "error")

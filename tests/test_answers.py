@@ -38,3 +38,19 @@ def test_referenced_columns_relevant_issues_and_advice(spark):
     assert kinds[1] == ("columns", "en") and kinds[2] == ("issues", "zh") and kinds[4] == ("issues", "zh")
     assert kinds[5] == ("issues", "zh") and kinds[6] == ("rephrase", "en") and kinds[7] == ("hits", "en")
     assert len(kinds) == 6
+
+
+def test_model_answers_fall_back_per_row(spark):
+    from tablelens.operators.prompts import model_answers
+
+    def stand_in(system, user):        # a made-up model that fails on one prompt
+        if "boom" in user:
+            raise RuntimeError("model unavailable")
+        return "model says: " + user
+
+    local = spark.createDataFrame([(1, "local one"), (2, "local two")], "question_id long, answer string")
+    prompts = spark.createDataFrame([(1, "s", "fine"), (2, "s", "boom")], "question_id long, system string, user string")
+    got = {r.question_id: (r.mode, r.answer, r.error is None) for r in model_answers(local, prompts, stand_in).collect()}
+    assert got == {1: ("llm", "model says: fine", True), 2: ("local_fallback", "local two", False)}
+    none = {r.question_id: (r.mode, r.answer) for r in model_answers(local, prompts, None).collect()}
+    assert none == {1: ("local", "local one"), 2: ("local", "local two")}
