@@ -218,3 +218,15 @@ def model_answers(local: DataFrame, prompts: DataFrame, model: Callable[[str, st
     done = complete_prompts(table, model, allow_fallback=True)
     return done.select(F.col("prompt_id").cast("long").alias("question_id"), "mode", F.col("reply").alias("answer"),
                        "error")
+
+
+def model_insight_text(a: Analysis, model: Callable[[str, str], str] | None, language: str = "en") -> DataFrame:
+    """dataset_id, mode, text, error: model commentary per table from its insight prompt.
+
+    Falls back to the local summary sentence; the result feeds ``Analysis.reports(model_text=...)``.
+    """
+    p = insight_prompts(a, language)
+    local = a.insights.where(F.col("position") == 0).select("dataset_id", F.col("insight").alias("fallback"))
+    table = p.join(local, "dataset_id").select(F.col("dataset_id").alias("prompt_id"), "system", "user", "fallback")
+    done = complete_prompts(table, model, allow_fallback=True)
+    return done.select(F.col("prompt_id").alias("dataset_id"), "mode", F.col("reply").alias("text"), "error")

@@ -54,3 +54,15 @@ def test_model_answers_fall_back_per_row(spark):
     assert got == {1: ("llm", "model says: fine", True), 2: ("local_fallback", "local two", False)}
     none = {r.question_id: (r.mode, r.answer) for r in model_answers(local, prompts, None).collect()}
     assert none == {1: ("local", "local one"), 2: ("local", "local two")}
+
+
+def test_model_commentary_reaches_the_report(spark):
+    from tablelens.operators.prompts import model_insight_text
+    from tablelens.operators.rowsets import from_dataframe
+    from tablelens.plans.workflow import Analysis
+    df = spark.createDataFrame([(i, i % 3, float(i)) for i in range(40)], "_ord long, churn long, fee double")
+    a = Analysis(from_dataframe(df, "t"))
+    text = model_insight_text(a, lambda system, user: "Commentary made up for the test.")
+    assert [r.mode for r in text.collect()] == ["llm"]
+    md = a.reports(model_text=text.select("dataset_id", "text")).collect()[0].markdown
+    assert "Commentary made up for the test." in md
