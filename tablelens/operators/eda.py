@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from tablelens.functions.numbers import double_text, py_round
 from tablelens.operators.profiling import KEYS, TableProfile
 from tablelens.session import materialize
 from tablelens.settings import DEFAULT, Settings
-from tablelens.sources.tables import ORD
 
 PLAN_COLUMNS = ["dataset_id", "step", "analysis_type", "chart_type", "columns", "positions", "title", "rationale"]
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.profiling_approx import approximate_overview  # noqa: F401  (re-exported for users)
 from tablelens.operators.rowsets import from_stored, restrict
 from tablelens.plans.workflow import Analysis
 from tablelens.session import new_work_dir

@@ -6,7 +6,6 @@ Run again with the same work folder and they resume from their checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens.plans.retrieval_jobs import index
 from tablelens.session import new_work_dir

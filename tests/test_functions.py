@@ -1,7 +1,5 @@
-import math
 import random
 
-from pyspark.sql import functions as F
 
 from tablelens.functions import double_text, parse_date_text, py_round
 

@@ -1,8 +1,6 @@
-import math
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tablelens.operators.rowsets import from_dataframe
 from tablelens.plans.workflow import Analysis
