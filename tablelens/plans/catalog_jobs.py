@@ -27,6 +27,7 @@ def _registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_analysis(spark: SparkSession, folder: str, approximate: bool = False) -> Analysis:
+    """Analysis of every stored dataset of the folder (newest row per row index)."""
     return Analysis(from_stored(_rows(spark, folder), _registry(spark, folder)), approximate=approximate)
 
 
@@ -47,6 +48,7 @@ def latest_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ---- catalogue analysis ------------------------------------------------------------------
 
 def catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of every stored dataset, one row per (dataset, column)."""
     return catalog_analysis(spark, folder).profile.select(
         "dataset_id", "column", F.col("col_pos").alias("position"), "dtype", "missing_count", "missing_rate",
         "unique_count", "unique_rate", "smart_type", "analysis_role", "reason", "example_values")
@@ -71,31 +73,37 @@ def catalog_quality(a: Analysis, registry: DataFrame) -> DataFrame:
 
 
 def catalog_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue counts, high issues, columns with nulls and duplicates for every registered dataset."""
     return catalog_quality(catalog_analysis(spark, folder), _registry(spark, folder))
 
 
 def catalog_numeric_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """IQR outlier issues of every numerical column of every stored dataset, exact quartiles."""
     return catalog_analysis(spark, folder).qc.numeric_outliers.select(
         "dataset_id", "column", "severity", "affected", "rate", "lower", "upper")
 
 
 def approx_numeric_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The same outlier screening with sketch quartiles, for very large columns."""
     return catalog_analysis(spark, folder, approximate=True).qc.numeric_outliers.select(
         "dataset_id", "column", "severity", "affected", "rate", "lower", "upper")
 
 
 def catalog_target_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Class count, smallest and largest share and imbalance grade of every target column."""
     return catalog_analysis(spark, folder).qc.target_balance.select(
         "dataset_id", "column", "classes", "min_share", "max_share", "severity")
 
 
 def catalog_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per month of every date column of every stored dataset."""
     a = catalog_analysis(spark, folder)
     cols = a.profile.where(F.col("smart_type") == "datetime_feature").select("dataset_id", "col_pos", "column")
     return a.ex.time_trend(cols).join(cols, ["dataset_id", "col_pos"]).select("dataset_id", "column", "month", "count")
 
 
 def catalog_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations between the numerical columns of each stored dataset."""
     a = catalog_analysis(spark, folder)
     sets = (a.profile.where(F.col("smart_type") == "numerical_feature").groupBy("dataset_id")
             .agg(F.collect_list("col_pos").alias("positions")).where(F.size("positions") >= 2))
@@ -103,11 +111,13 @@ def catalog_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_eda_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommended analysis plan of every stored dataset."""
     return catalog_analysis(spark, folder).plan.select(
         "dataset_id", "step", "analysis_type", "chart_type", "columns", "title", "rationale")
 
 
 def empty_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of stored datasets that hold no value at all."""
     return catalog_analysis(spark, folder).qc.empty_field.select(
         "dataset_id", "column", "issue_type", "severity", "affected")
 
@@ -119,6 +129,7 @@ def largest_dataset(rows: DataFrame) -> DataFrame:
 
 
 def hot_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the dataset with the most stored rows, computed on its own."""
     rows = _rows(spark, folder)
     hot = largest_dataset(rows)
     rs = restrict(from_stored(rows.join(F.broadcast(hot), "dataset_id", "left_semi"), _registry(spark, folder)), F.broadcast(hot))
@@ -239,6 +250,7 @@ def owner_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uploads_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered uploads per month and file type, with reported rows and distinct owners."""
     reg = _registry(spark, folder)
     return reg.groupBy(
         F.trunc(F.to_date(F.col("created_at")), "month").alias("month"), F.lower("file_type").alias("file_type"),
@@ -247,6 +259,7 @@ def uploads_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports stamped before their dataset was registered, with the lag in seconds."""
     reg = _registry(spark, folder).select(F.col("id").alias("dataset_id"), F.col("created_at").alias("registered_at"))
     reps = load(spark, folder, "analysis_reports")
     j = reps.join(reg, "dataset_id").where(F.col("created_at") < F.col("registered_at"))
@@ -337,6 +350,7 @@ def column_type_conflicts(profile: DataFrame) -> DataFrame:
 
 
 def catalog_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names whose type differs between stored datasets."""
     return column_type_conflicts(catalog_analysis(spark, folder).profile)
 
 
@@ -352,6 +366,7 @@ def missing_by_column_name(profile: DataFrame) -> DataFrame:
 
 
 def catalog_missing_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column name over the whole catalogue."""
     return missing_by_column_name(catalog_analysis(spark, folder).profile)
 
 REGISTRY_CONSISTENCY_SQL = """

@@ -19,44 +19,54 @@ from tablelens.sources.tables import load
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The knowledge base: Markdown files directly under kb/ with their titles."""
     return retrieval.read_corpus(load(spark, folder, "knowledge_files"))
 
 
 def index(spark: SparkSession, folder: str) -> RetrievalIndex:
+    """Chunks, idf and token weights of the knowledge base."""
     return RetrievalIndex(corpus(spark, folder))
 
 
 def questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored questions table."""
     return load(spark, folder, "questions")
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Knowledge-base files with their titles and full text."""
     return corpus(spark, folder)
 
 
 def chunk_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Knowledge files split into paragraphs and packed into chunks of at most 900 characters."""
     return retrieval.chunk_documents(corpus(spark, folder))
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts per chunk."""
     return retrieval.chunk_tokens(chunk_documents(spark, folder))
 
 
 def idf(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed inverse document frequency of every token over all chunks."""
     ix = index(spark, folder)
     return ix.idf.select("token", "df", "idf")
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weights and norms of the tokens of every question."""
     ix = index(spark, folder)
     return retrieval.question_weights(unique_questions(questions(spark, folder)), ix.idf)
 
 
 def retrieve(spark: SparkSession, folder: str) -> DataFrame:
+    """The four most similar chunks for every question."""
     return index(spark, folder).search(questions(spark, folder))
 
 
 def retrieval_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortened snippets of every question's hits, or one empty row when there are none."""
     ix = index(spark, folder)
     q = questions(spark, folder)
     return retrieval.retrieval_digest(ix.search(q), ix.chunks, q)
@@ -69,6 +79,7 @@ def build_retrieval_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knowledge_chunk_stats(spark: SparkSession, folder: str, budget: int = 900) -> DataFrame:
+    """Per knowledge file: chunks, longest chunk, chunks over budget and token-free chunks."""
     chunks = chunk_documents(spark, folder)
     return chunks.groupBy("source").agg(
         F.count(F.lit(1)).alias("chunks"),
@@ -79,6 +90,7 @@ def knowledge_chunk_stats(spark: SparkSession, folder: str, budget: int = 900) -
 
 
 def retrieval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per answer language: questions, questions with hits and mean top score."""
     q = unique_questions(questions(spark, folder))
     hits = index(spark, folder).search(q)
     top = hits.where(F.col("rank") == 1).select("question_id", "score")
@@ -91,6 +103,7 @@ def retrieval_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset: English, Chinese and blank questions."""
     q = unique_questions(questions(spark, folder))
     en = english_col(F.col("language"))
     blank = F.coalesce(trim_ws(F.col("question")) == "", F.lit(True))
@@ -99,10 +112,12 @@ def question_language_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referenced_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the asked-about dataset named in each question."""
     return answers.referenced_columns(questions(spark, folder), load(spark, folder, "datasets"))
 
 
 def relevant_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality issues each question refers to by column, issue type or risk words."""
     q = questions(spark, folder)
     refs = answers.referenced_columns(q, load(spark, folder, "datasets"))
     return answers.relevant_issues(q, refs, catalog_analysis(spark, folder).issues)
@@ -119,11 +134,13 @@ def _answer_parts(spark: SparkSession, folder: str):
 
 
 def answer_advice_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: the facts found and the kind of advice the answer gives."""
     q, a, refs, rel, ix, hits = _answer_parts(spark, folder)
     return answers.advice_kind(q, refs, rel, hits)
 
 
 def answer_question_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """A local answer text for every stored question in its own language."""
     q, a, refs, rel, ix, hits = _answer_parts(spark, folder)
     kinds = answers.advice_kind(q, refs, rel, hits)
     return answers.compose_answers(q, kinds, refs, rel, hits, ix.chunks, a.summary)

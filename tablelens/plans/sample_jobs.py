@@ -20,22 +20,26 @@ def _names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sft_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The five instruction samples of the customer table."""
     a = table_jobs.analysis(spark, folder)
     names = spark.createDataFrame([(table_jobs.TABLE, table_jobs.TABLE)], "dataset_id string, name string")
     return prompts.sft_samples(a, names).drop("dataset_id")
 
 
 def insight_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The model prompt that asks for insights on the customer table, without raw rows."""
     return prompts.insight_prompts(table_jobs.analysis(spark, folder)).drop("dataset_id")
 
 
 def qa_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """One model prompt per question with its dataset's findings and knowledge hits."""
     q = load(spark, folder, "questions")
     ix = RetrievalIndex(corpus(spark, folder))
     return prompts.qa_prompts(q, catalog_analysis(spark, folder), ix.search(q), ix.chunks)
 
 
 def sql_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question and column: type, first values and semantic type, plus the SQL prompt."""
     q = load(spark, folder, "questions")
     return prompts.sql_prompt_rows(q, catalog_analysis(spark, folder), load(spark, folder, "datasets"))
 
@@ -67,5 +71,6 @@ def snapshot_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the questions as JSON Lines and read them back."""
     q = load(spark, folder, "questions")
     return write_jsonl_folder(q, new_work_dir(spark, "questions-jsonl"))

@@ -14,12 +14,14 @@ from tablelens.streaming.common import read_batches, read_latest_version, table_
 
 
 def stored_row_count_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Per-dataset stored-row counts kept by a restartable stream over dataset_rows."""
     work = work or new_work_dir(spark, "row-count-stream")
     jobs.stored_row_counts(spark, table_stream(spark, folder, "dataset_rows"), work).awaitTermination()
     return read_latest_version(spark, f"{work}/counts")
 
 
 def reply_screening_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """A verdict for every model reply, from a restartable stream."""
     work = work or new_work_dir(spark, "reply-stream")
     jobs.screen_replies(spark, table_stream(spark, folder, "model_replies"), work).awaitTermination()
     out = read_batches(spark, f"{work}/verdicts",
@@ -28,6 +30,7 @@ def reply_screening_stream(spark: SparkSession, folder: str, work: str | None =
 
 
 def question_retrieval_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Knowledge hits for every question, from a restartable stream and a persisted index."""
     work = work or new_work_dir(spark, "question-stream")
     ix = index(spark, folder).persist_to(f"{work}/index")
     jobs.retrieve_questions(spark, table_stream(spark, folder, "questions"), ix, work).awaitTermination()
@@ -37,6 +40,7 @@ def question_retrieval_stream(spark: SparkSession, folder: str, work: str | None
 
 
 def ingest_uploads_incremental(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Ingest upload files as they arrive; one status per file or sheet."""
     work = work or new_work_dir(spark, "upload-stream")
     jobs.ingest_files(spark, table_stream(spark, folder, "upload_files"), work).awaitTermination()
     out = read_batches(spark, f"{work}/status",

@@ -26,6 +26,7 @@ def subscribers(spark: SparkSession, folder: str, dense: bool = False) -> DataFr
 
 
 def analysis(spark: SparkSession, folder: str, language: str = "en", approximate: bool = False) -> Analysis:
+    """The full analysis of the customer table."""
     return analyze_table(subscribers(spark, folder), TABLE, language=language, approximate=approximate)
 
 
@@ -36,16 +37,19 @@ def _col_keys(a: Analysis, column: str) -> DataFrame:
 # ---- summary and profile ------------------------------------------------------------
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns, missing cells, duplicate rows and estimated size of the table."""
     return analysis(spark, folder).summary.drop("dataset_id")
 
 
 def column_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, missing and distinct counts and rates of every column."""
     return analysis(spark, folder).tp.overview.select(
         "column", F.col("col_pos").alias("position"), "dtype", "missing_count", "missing_rate",
         "unique_count", "unique_rate")
 
 
 def approx_column_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The column overview with sketch-based distinct counts."""
     from tablelens.operators.profiling_approx import approximate_overview
     a = analysis(spark, folder)
     return approximate_overview(a.tp).select(
@@ -54,39 +58,47 @@ def approx_column_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def example_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three distinct values of every column."""
     return analysis(spark, folder).profile.select("column", "example_values")
 
 
 def detect_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns look like a prediction target."""
     return analysis(spark, folder).tp.detectors.select("column", "unique_count", "is_target")
 
 
 def detect_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns look like identifiers."""
     return analysis(spark, folder).tp.detectors.select("column", "is_identifier")
 
 
 def detect_datetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Date hint and parse rates of every column's leading values."""
     return analysis(spark, folder).tp.detectors.select("column", "hint_rate", "parse_rate", "is_datetime")
 
 
 def detect_numeric_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Which numeric columns have so few values that they act as categories."""
     from tablelens.operators.profiling import is_numeric_dtype
     d = analysis(spark, folder).tp.detectors
     return d.where(is_numeric_dtype(F.col("dtype"))).select("column", "is_low_cardinality")
 
 
 def detect_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Which string columns hold free text."""
     d = analysis(spark, folder).tp.detectors
     return d.where(F.col("dtype") == "string").select("column", "mean_length", "is_text")
 
 
 def profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic type and analysis role of every column."""
     return analysis(spark, folder).profile.select(
         "column", F.col("col_pos").alias("position"), "dtype", "missing_count", "missing_rate", "unique_count",
         "unique_rate", "smart_type", "analysis_role", "reason", "example_values")
 
 
 def feature_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns per semantic type."""
     return analysis(spark, folder).tp.feature_type_counts().select(
         F.col("rank").cast("int").alias("rank"), "smart_type", "count")
 
@@ -94,78 +106,94 @@ def feature_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- quality ----------------------------------------------------------------------------
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The repeated-rows issue, if any."""
     return analysis(spark, folder).qc.duplicate_rows.select("issue_type", "scope", "column", "severity", "affected", "rate")
 
 
 def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """One issue per column with missing values."""
     return analysis(spark, folder).qc.missing_values.select(
         "issue_type", "column", "severity", "affected", "rate", "recommendation")
 
 
 def constant_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns holding a single value."""
     return analysis(spark, folder).qc.constant_field.select("issue_type", "column", "severity", "value", "affected")
 
 
 def identifier_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns classified as identifiers."""
     return analysis(spark, folder).qc.identifier_field.select("issue_type", "column", "severity", "affected", "rate")
 
 
 def high_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Category or text columns with mostly distinct values."""
     return analysis(spark, folder).qc.high_cardinality.select("issue_type", "column", "severity", "affected", "rate")
 
 
 def numeric_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """IQR outlier issues of the numerical columns."""
     return analysis(spark, folder).qc.numeric_outliers.select(
         "issue_type", "column", "severity", "affected", "rate", "lower", "upper")
 
 
 def target_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Target columns whose smallest class is under-represented."""
     return analysis(spark, folder).qc.target_imbalance.select(
         "issue_type", "column", "severity", "classes", "min_share", "max_share")
 
 
 def quality_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quality issue in severity, type and column order."""
     return analysis(spark, folder).issues.select(
         "position", "severity", "issue_type", "scope", "column", "affected", "rate", "metric", "details",
         "recommendation")
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue, high-issue, missing-column and duplicate counts."""
     return analysis(spark, folder).quality_summary.drop("dataset_id")
 
 
 def issue_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues per type."""
     return analysis(spark, folder).qc.issue_type_counts().drop("dataset_id")
 
 
 # ---- exploratory analysis ------------------------------------------------------------
 
 def eda_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommended analysis plan."""
     return analysis(spark, folder).plan.select("step", "analysis_type", "chart_type", "columns", "title", "rationale")
 
 
 def histogram(spark: SparkSession, folder: str, column: str = "monthly_charges") -> DataFrame:
+    """Binned counts of a numeric column."""
     a = analysis(spark, folder)
     return a.ex.histogram(_col_keys(a, column)).select("bin_start", "bin_end", "count")
 
 
 def category_counts(spark: SparkSession, folder: str, column: str = "contract_type") -> DataFrame:
+    """Most frequent values of a category column, nulls as 'Missing'."""
     a = analysis(spark, folder)
     return a.ex.category_counts(_col_keys(a, column)).select("rank", "value", "count")
 
 
 def target_distribution(spark: SparkSession, folder: str, column: str = "churn") -> DataFrame:
+    """Class shares of the target."""
     a = analysis(spark, folder)
     return a.ex.class_shares(_col_keys(a, column)).select("rank", "class", "count", "share")
 
 
 def time_trend(spark: SparkSession, folder: str, column: str = "signup_date") -> DataFrame:
+    """Rows per month of a date-text column."""
     a = analysis(spark, folder)
     return a.ex.time_trend(_col_keys(a, column)).select("month", "count")
 
 
 def target_rate_by_category(spark: SparkSession, folder: str, category: str = "contract_type",
                             target: str = "churn") -> DataFrame:
+    """Rows and positive rate of a 0/1 target per category value."""
     a = analysis(spark, folder)
     cols = a.tp.columns
     c = cols.where(F.col("column") == category).select("dataset_id", F.col("col_pos").alias("cat_pos"))
@@ -176,6 +204,7 @@ def target_rate_by_category(spark: SparkSession, folder: str, category: str = "c
 
 
 def correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of numerical columns."""
     a = analysis(spark, folder)
     sets = (a.profile.where(F.col("smart_type") == "numerical_feature").groupBy("dataset_id")
             .agg(F.collect_list("col_pos").alias("positions")))
@@ -183,32 +212,39 @@ def correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eda_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The data behind every step of the analysis plan."""
     return analysis(spark, folder).ex.results().select("step", "analysis_type", "x", "series", "value")
 
 
 # ---- insights and reports -------------------------------------------------------------
 
 def quality_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Insights on the leading high issues and on columns with missing values."""
     return analysis(spark, folder).ins.quality_insights.drop("dataset_id")
 
 
 def target_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """The insight on the first target's class balance."""
     return analysis(spark, folder).ins.target_insights.drop("dataset_id")
 
 
 def feature_mix_insight(spark: SparkSession, folder: str) -> DataFrame:
+    """The insight counting columns per semantic type."""
     return analysis(spark, folder).ins.feature_mix_insight.drop("dataset_id")
 
 
 def eda_path_insight(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommended analyses per type."""
     return analysis(spark, folder).ins.eda_path_counts.drop("dataset_id")
 
 
 def insights(spark: SparkSession, folder: str) -> DataFrame:
+    """All insights in priority order, with the summary row first."""
     return analysis(spark, folder).insights.drop("dataset_id")
 
 
 def reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Markdown and HTML reports in English and Chinese."""
     a = analysis(spark, folder)
     names = spark.createDataFrame([(TABLE, TABLE)], "dataset_id string, name string")
     en = a.reports(names).select(F.lit("en").alias("language"), "markdown", "html")
@@ -234,6 +270,7 @@ def analyze_table_workflow(spark: SparkSession, folder: str) -> DataFrame:
 # ---- export -----------------------------------------------------------------------------
 
 def json_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row as a JSON object with its 0-based position."""
     df = subscribers(spark, folder, dense=True)
     return json_records(df).select(F.col(ORD).alias("row_no"), "json")
 
@@ -248,6 +285,7 @@ def snapshot_rows(spark: SparkSession, folder: str, dataset_id: str = "subscribe
 
 
 def write_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the table as CSV files with headers and read them back."""
     df = load(spark, folder, TABLE)
     out = new_work_dir(spark, "csv-export")
     return write_csv_folder(df, out)
@@ -268,26 +306,31 @@ def upsert_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 # ---- typical ad-hoc queries --------------------------------------------------------------
 
 def query_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 rows in table order."""
     df = subscribers(spark, folder, dense=True)
     cols = [c for c in df.columns if c != ORD]
     return df.where(F.col(ORD) < 20).select(F.col(ORD).cast("int").alias("row_no"), *cols)
 
 
 def query_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with tenure over 24 months."""
     return load(spark, folder, TABLE).where(F.col("tenure") > 24).select("customer_id", "tenure", "contract_type", "churn")
 
 
 def query_group_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per contract type, largest first."""
     return (load(spark, folder, TABLE).groupBy("contract_type").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), F.asc_nulls_last("contract_type")))
 
 
 def query_group_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean monthly charge per churn class."""
     df = nan_to_null(load(spark, folder, TABLE).select("churn", "monthly_charges"))
     return df.groupBy("churn").agg(F.avg("monthly_charges").alias("avg_charge"))
 
 
 def query_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest total charges."""
     df = load(spark, folder, TABLE).where(F.col("total_charges").isNotNull() & ~F.isnan("total_charges"))
     top = df.orderBy(F.desc("total_charges"), F.asc("customer_id")).limit(10).select("customer_id", "total_charges")
     w = Window.orderBy(F.desc("total_charges"), F.asc("customer_id"))
