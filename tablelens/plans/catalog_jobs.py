@@ -384,3 +384,15 @@ SELECT id, row_count, stored_distinct, gap_count, extra_keys, unfilled_columns,
        row_count = stored_distinct AND gap_count = 0 AND len(extra_keys) = 0 AND len(unfilled_columns) = 0 AS ok
 FROM j
 """
+
+
+def owner_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per owner and upload month: analysed uploads and the share with a high-severity issue."""
+    reg = _registry(spark, folder)
+    q = catalog_analysis(spark, folder).quality_summary.select("dataset_id", "high_severity")
+    j = reg.select(F.col("id").alias("dataset_id"), "owner_id",
+                   F.trunc(F.to_date("created_at"), "month").alias("month")).join(q, "dataset_id")
+    return j.groupBy("owner_id", "month").agg(
+        F.count(F.lit(1)).alias("analysed"),
+        F.count_if(F.col("high_severity") > 0).alias("with_high_issues"),
+    ).withColumn("high_share", F.col("with_high_issues") / F.col("analysed"))
