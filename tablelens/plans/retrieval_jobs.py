@@ -153,3 +153,12 @@ WITH q AS (SELECT DISTINCT question_id, dataset_id, lower(question) AS lq FROM q
 c AS (SELECT id AS dataset_id, unnest(columns) AS column FROM datasets)
 SELECT DISTINCT q.question_id, c.column FROM q JOIN c USING (dataset_id) WHERE contains(q.lq, lower(c.column))
 """
+
+QUESTION_LANGUAGE_MIX_SQL = """
+WITH q AS (SELECT DISTINCT ON (question_id) question_id, dataset_id, question, language FROM questions)
+SELECT dataset_id,
+       count(*) FILTER (WHERE starts_with(language, 'en')) AS english,
+       count(*) FILTER (WHERE language IS NULL OR NOT starts_with(language, 'en')) AS chinese,
+       count(*) FILTER (WHERE question IS NULL OR regexp_full_match(question, '[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]*')) AS blank
+FROM q GROUP BY dataset_id
+"""

@@ -381,3 +381,11 @@ SELECT CAST(row_number() OVER (ORDER BY target_rate DESC, category ASC) AS INTEG
        target_rate
 FROM c
 """
+
+DUPLICATE_ROWS_SQL = """
+WITH c AS (SELECT count(*) AS n,
+                  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM subscribers)) AS d FROM subscribers)
+SELECT 'duplicate_rows' AS issue_type, 'dataset' AS scope, '' AS column,
+       CASE WHEN d / n >= 0.1 THEN 'high' ELSE 'medium' END AS severity, d AS affected, round(d / n, 4) AS rate
+FROM c WHERE d > 0
+"""

@@ -23,6 +23,8 @@ CASES = [
     (catalog_jobs.report_clock_skew, catalog_jobs.REPORT_CLOCK_SKEW_SQL),
     (catalog_jobs.registry_consistency, catalog_jobs.REGISTRY_CONSISTENCY_SQL),
     (retrieval_jobs.referenced_columns, retrieval_jobs.REFERENCED_COLUMNS_SQL),
+    (retrieval_jobs.question_language_mix, retrieval_jobs.QUESTION_LANGUAGE_MIX_SQL),
+    (table_jobs.duplicate_rows, table_jobs.DUPLICATE_ROWS_SQL),
 ]
 
 
