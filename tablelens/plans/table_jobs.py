@@ -389,3 +389,39 @@ SELECT 'duplicate_rows' AS issue_type, 'dataset' AS scope, '' AS column,
        CASE WHEN d / n >= 0.1 THEN 'high' ELSE 'medium' END AS severity, d AS affected, round(d / n, 4) AS rate
 FROM c WHERE d > 0
 """
+
+COLUMN_OVERVIEW_SQL = """
+WITH s AS (
+SELECT 'customer_id' AS "column", 1 AS position, 'bigint' AS dtype, count(*) - count(customer_id) AS missing_count, count(DISTINCT customer_id) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'signup_date' AS "column", 2 AS position, 'string' AS dtype, count(*) - count(signup_date) AS missing_count, count(DISTINCT signup_date) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'gender' AS "column", 3 AS position, 'string' AS dtype, count(*) - count(gender) AS missing_count, count(DISTINCT gender) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'age' AS "column", 4 AS position, 'bigint' AS dtype, count(*) - count(age) AS missing_count, count(DISTINCT age) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'tenure' AS "column", 5 AS position, 'bigint' AS dtype, count(*) - count(tenure) AS missing_count, count(DISTINCT tenure) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'monthly_charges' AS "column", 6 AS position, 'double' AS dtype, count(*) - count(CASE WHEN isnan(monthly_charges) THEN NULL ELSE monthly_charges END) AS missing_count, count(DISTINCT CASE WHEN isnan(monthly_charges) THEN NULL ELSE monthly_charges END) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'total_charges' AS "column", 7 AS position, 'double' AS dtype, count(*) - count(CASE WHEN isnan(total_charges) THEN NULL ELSE total_charges END) AS missing_count, count(DISTINCT CASE WHEN isnan(total_charges) THEN NULL ELSE total_charges END) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'contract_type' AS "column", 8 AS position, 'string' AS dtype, count(*) - count(contract_type) AS missing_count, count(DISTINCT contract_type) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'payment_method' AS "column", 9 AS position, 'string' AS dtype, count(*) - count(payment_method) AS missing_count, count(DISTINCT payment_method) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'internet_service' AS "column", 10 AS position, 'string' AS dtype, count(*) - count(internet_service) AS missing_count, count(DISTINCT internet_service) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'support_note' AS "column", 11 AS position, 'string' AS dtype, count(*) - count(support_note) AS missing_count, count(DISTINCT support_note) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'churn' AS "column", 12 AS position, 'bigint' AS dtype, count(*) - count(churn) AS missing_count, count(DISTINCT churn) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'promo_code' AS "column", 13 AS position, 'string' AS dtype, count(*) - count(promo_code) AS missing_count, count(DISTINCT promo_code) AS unique_count, count(*) AS n FROM subscribers
+UNION ALL
+SELECT 'source_system' AS "column", 14 AS position, 'string' AS dtype, count(*) - count(source_system) AS missing_count, count(DISTINCT source_system) AS unique_count, count(*) AS n FROM subscribers
+)
+SELECT "column", CAST(position AS INTEGER) AS position, dtype, missing_count,
+       round(missing_count / greatest(n, 1), 4) AS missing_rate, unique_count,
+       round(unique_count / greatest(n, 1), 4) AS unique_rate
+FROM s
+"""

@@ -25,6 +25,7 @@ CASES = [
     (retrieval_jobs.referenced_columns, retrieval_jobs.REFERENCED_COLUMNS_SQL),
     (retrieval_jobs.question_language_mix, retrieval_jobs.QUESTION_LANGUAGE_MIX_SQL),
     (table_jobs.duplicate_rows, table_jobs.DUPLICATE_ROWS_SQL),
+    (table_jobs.column_overview, table_jobs.COLUMN_OVERVIEW_SQL),
 ]
 
 
