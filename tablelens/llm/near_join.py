@@ -22,7 +22,7 @@ from tablelens.llm.words import as_bytes
 from tablelens.session import materialize
 
 #: Ranges of the shingle order whose overlaps are counted apart when a pair is verified.
-OVERLAP_FRAGMENTS = 16
+OVERLAP_FRAGMENTS = 4
 
 
 def shingle_signatures(docs: DataFrame, id_col: str, text_col: str, width: int, threshold: Fraction) -> DataFrame:
