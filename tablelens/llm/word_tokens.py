@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Most words that one worker remembers. Frequent words come early, so the rest are rare.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 
 
 class WordEncoder:
@@ -33,17 +33,35 @@ class WordEncoder:
         cuts = np.searchsorted(starts, ends[:-1])
         return {w: part.tobytes() for w, part in zip(words, np.split(ids, cuts))}
 
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of new words. Case and a closing mark make most of them; the plain words are often known."""
+        parts = []
+        for word in words:
+            plain = word.lower().rstrip(b",.")
+            # Marks after other marks form one piece with them.
+            parts.append((plain, word[len(plain):]) if plain[-1:].isalnum() else (word, b""))
+        known = self._known
+        fresh = [p for p in {p for pair in parts for p in pair} if p and p not in known]
+        ids = self._encode_words(fresh) if fresh else {}
+        ids[b""] = b""
+        found = {}
+        for word, pair in zip(words, parts):
+            plain, mark = (ids[p] if p in ids else known[p] for p in pair)
+            found[word] = plain + mark
+        return found
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; a null text is empty."""
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
         known = self._known
-        new = [w for w in set().union(*split) if w not in known]
+        every = set().union(*split)
+        new = [w for w in every if w not in known]
         if new:
-            fresh = self._encode_words(new)
+            fresh = self._learn(new)
             if len(known) + len(fresh) <= REMEMBERED:
                 known.update(fresh)
             else:
-                known = {w: ids for words in split for w in words if (ids := known.get(w)) is not None} | fresh
+                known = {w: known[w] for w in every if w in known} | fresh
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
