@@ -106,7 +106,7 @@ def edit_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     walked = f"{result}, part int, first_text string, text string"
     result_schema, walked_schema = (to_arrow_schema(StructType.fromDDL(s)) for s in (result, walked))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each row with the next; the partition's last row waits, with the texts at both its ends."""
