@@ -20,6 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from tablelens.llm.batches import few_rows
+
 #: Splits a text into the pieces that are merged each for itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between other characters always starts a new piece.
@@ -144,16 +146,14 @@ def round_trips(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_co
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(ranks)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                rows = []
-                for ids in bpe.encode(batch.column(1).to_pylist()):
-                    decimal = ",".join(map(str, ids.tolist())).encode()
-                    rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
-                counts, of_ids, of_texts = zip(*rows)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_texts)],
-                                                 ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        for batch in few_rows(batches, 500):
+            rows = []
+            for ids in bpe.encode(batch.column(1).to_pylist()):
+                decimal = ",".join(map(str, ids.tolist())).encode()
+                rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+            counts, of_ids, of_texts = zip(*rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_texts)],
+                                             ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
         encode, f"id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tablelens.llm.batches import few_rows
 from tablelens.llm.components import connected_components
 from tablelens.llm.fragments import SKETCH, candidate_keys, parity_sketch, set_digest, shingle_set
 from tablelens.llm.words import as_bytes
@@ -30,7 +31,7 @@ def shingle_signatures(docs: DataFrame, id_col: str, text_col: str, width: int,
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes, nodes, sketches, keys = [], [], [], []
             for text in batch.column(1):
                 s = shingle_set(as_bytes(text.as_py()), width)
@@ -65,7 +66,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, id_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen.select("id"), "id", "left_semi")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             nodes, numbers, parts = [], [], []
             for text in batch.column(0):
                 s = shingle_set(as_bytes(text.as_py()), width)

@@ -15,13 +15,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tablelens.llm.batches import few_rows
 from tablelens.llm.word_tokens import word_encoder
 from tablelens.session import materialize
 
 #: Pieces that are packed together, on average. The last sequence of a group is the only one with much room.
 GROUP_PIECES = 10_000
-#: Texts that are encoded together, so that one very large batch never has to fit in memory.
-TEXTS_AT_ONCE = 500
 
 
 def first_fit(lengths: list[int], room: int) -> tuple[list[int], list[int]]:
@@ -52,19 +51,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, room: int, id_col: str, t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                rows, pieces = [], []
-                for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
-                    ids += closing
-                    for start in range(0, len(ids), 4 * room):
-                        part = ids[start:start + 4 * room]
-                        rows.append(row)
-                        pieces.append((start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
-                columns = [pa.array(c, pa.int64()) for c in zip(*pieces)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns],
-                                                 ["id", "start", "length", "ids_crc32", "doc_tokens"])
+        for batch in few_rows(batches):
+            rows, pieces = [], []
+            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+                ids += closing
+                for start in range(0, len(ids), 4 * room):
+                    part = ids[start:start + 4 * room]
+                    rows.append(row)
+                    pieces.append((start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
+            columns = [pa.array(c, pa.int64()) for c in zip(*pieces)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns],
+                                             ["id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
         cut, f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long")

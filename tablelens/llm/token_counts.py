@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tablelens.llm.batches import few_rows
 from tablelens.llm.byte_bpe import SPLIT_PATTERN
 
 #: Who gets a token that crosses a boundary: the part with its first byte, the part with its last
@@ -66,7 +67,7 @@ def part_token_counts(docs: DataFrame, parts: Column, rank_file: str, rule: str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, token_bytes = _encoding(ranks)
-        for batch in batches:
+        for batch in few_rows(batches):
             rows, columns = [], []
             for row, value in enumerate(batch.column(1)):
                 texts = [p or "" for p in value.as_py() or []]

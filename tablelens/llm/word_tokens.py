@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Most words that one worker remembers. Frequent words come early, so the rest are rare.
-REMEMBERED = 1_200_000
+REMEMBERED = 400_000
 
 
 class WordEncoder:
