@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,9 +41,14 @@ def blocked_word_pattern() -> str:
     return rf"(?i)(?<!{_WORD})(" + "|".join(BLOCKED_WORDS) + rf")(?!{_WORD})"
 
 
-def unsafe_call_pattern() -> str:
-    """Python pattern for JVM calls and script transforms (``TRANSFORM (...) USING``)."""
-    return r"(?is)(?<!\w)(?:(?:" + "|".join(UNSAFE_CALLS) + r")\s*\(|transform\s*\(.*?\)\s*using(?!\w))"
+_NOT_CODE = re.compile(r"'(?:[^'\\]|\\.|'')*'|--[^\n]*|/\*.*?\*/", re.S)
+_UNSAFE = re.compile(r"(?is)(?<!\w)(?:(?:" + "|".join(UNSAFE_CALLS) + r")\s*\(|transform\s*\(.*?\)\s*using(?!\w)|global_temp(?!\w))")
+
+
+def reaches_outside(sql: str) -> bool:
+    """Whether a statement calls into the JVM, runs a script or names views of other sessions, however it is spelt."""
+    code = _NOT_CODE.sub(lambda m: "''" if m[0][0] == "'" else " ", sql)
+    return bool(_UNSAFE.search(re.sub(r'["`]', "", code)))
 
 
 def screen_reason(sql: Column) -> Column:

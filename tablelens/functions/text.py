@@ -36,4 +36,4 @@ def is_blank(x: Column | str) -> Column:
 
 def normalize_name(x: Column | str) -> Column:
     """Column name as the naming rules see it: trimmed, lower-cased, '-' and ' ' as '_'."""
-    return F.translate(F.lower(F.trim(_c(x))), "- ", "__")
+    return F.translate(F.lower(trim_ws(x)), "- ", "__")

@@ -71,16 +71,16 @@ class Exploration:
         parts = [
             part(num, 1, "numeric_distribution", "histogram", one, one_pos,
                  F.concat(F.lit("Distribution of "), F.col("column")),
-                 "Shows spread, skew and extreme values of a numeric column."),
+                 "Where the numbers cluster, and how far the rest reach."),
             part(cat, 2, "category_distribution", "bar_chart", one, one_pos,
                  F.concat(F.lit("Most frequent values of "), F.col("column")),
-                 "Shows which categories dominate and how many rows each holds."),
+                 "Rows per value, largest first."),
             part(dt, 3, "time_trend", "line_chart", one, one_pos,
                  F.concat(F.lit("Rows per month by "), F.col("column")),
-                 "Shows volume over time and gaps in the record."),
+                 "Rows per month; a missing month stands out."),
             part(tgt, 4, "target_distribution", "bar_chart", one, one_pos,
                  F.concat(F.lit("Class balance of "), F.col("column")),
-                 "Shows how evenly the target classes are represented."),
+                 "Each class's part of the labelled rows."),
         ]
         t = tgt.select("dataset_id", F.col("column").alias("t_col"), F.col("col_pos").alias("t_pos"))
         by_cat = cat3.join(t, "dataset_id")
@@ -99,7 +99,7 @@ class Exploration:
         )
         parts.append(part(nums, 6, "correlation_heatmap", "heatmap", F.col("cols"), F.col("poss"),
                           F.lit("Correlation of numeric columns"),
-                          "Shows which numeric columns move together."))
+                          "Pairs of numbers that rise and fall together."))
         u = parts[0]
         for x in parts[1:]:
             u = u.unionByName(x)

@@ -41,61 +41,67 @@ LABEL_ZH = {
     "step": "步骤", "columns": "字段列表", "affected": "涉及数量", "rate": "比例", "position": "序号",
 }
 
-# Metric text fragments and their Chinese forms.
+# Whole metric texts with their figures, and the Chinese form; a value from the data stays as it is.
 METRIC_ZH = [
-    (" rows (", " 行（"), (" missing (", " 缺失（"), (" distinct (", " 个唯一值（"), (" outliers (", " 个异常值（"),
-    ("smallest class ", "最小类别 "), (", largest ", "，最大类别 "), ("% missing", "% 缺失"),
-    ("1 distinct value (", "1 个唯一值（"), (")", "）"),
+    (r"(?s)^1 distinct value \((.*)\)$", "1 个唯一值（$1）"),
+    (r"^(\d+) rows \(([^()]*)\)$", "$1 行（$2）"),
+    (r"^(\d+) missing \(([^()]*)\)$", "$1 缺失（$2）"),
+    (r"^(\d+) distinct \(([^()]*)\)$", "$1 个唯一值（$2）"),
+    (r"^(\d+) outliers \(([^()]*)\)$", "$1 个异常值（$2）"),
+    (r"^smallest class (\S+), largest (\S+)$", "最小类别 $1，最大类别 $2"),
+    (r"^(\S+)% missing$", "$1% 缺失"),
 ]
 
 # Chinese forms of the fixed messages in findings (details, advice, reasons, rationales).
 MESSAGE_ZH = {
-    "A column with one value carries no information for comparisons or models.": "只有一个取值的字段对比较和建模没有信息量。",
-    "A numeric column with enough distinct values for distributions and correlations.": "数值字段取值足够多，适合做分布和相关性分析。",
-    "Check whether the repeats are real repeat events or accidental copies, and drop the copies if accidental.":
-        "确认重复行是真实的重复事件还是误复制；若为误复制则删除。",
-    "Every value is missing, so the column cannot be analysed yet.": "该字段全部缺失，暂时无法分析。",
-    "Few repeated values, so the column groups rows into categories.": "取值少且重复，适合作为类别分组。",
-    "Find out whether a missing time means an unfinished event before imputing or filtering.":
-        "填补或过滤前，先确认时间缺失是否表示事件尚未完成。",
-    "Find out why values are missing before deleting or imputing them.": "删除或填补前，先查明缺失原因。",
-    "Group rare values, derive text features, or leave the raw column out.": "合并稀有取值、提取文本特征，或不使用原始字段。",
-    "Identifiers link records but are not features to analyse.": "标识字段用于关联记录，不应作为分析特征。",
-    "Impute with the median, add a missing-value flag, or drop the column if too little remains.":
-        "可用中位数填补、增加缺失标记，或在剩余数据过少时删除该字段。",
-    "Keep blanks as empty text only when absence means something; otherwise trace the collection gap.":
-        "仅当空白有业务含义时保留为空文本，否则排查采集缺口。",
-    "Keep it for joins and tracing; leave it out of statistics and models.": "保留用于关联和追踪，不纳入统计和建模。",
-    "Leave it out unless the constant itself matters to the business.": "除非该常量本身有业务意义，否则不纳入分析。",
-    "Leave the column out or repair the upstream collection.": "不使用该字段，或修复上游采集。",
-    "Long or mostly distinct strings, which read as free text.": "字符串较长或大多不同，属于自由文本。",
-    "Missing values skew summaries and charts and break many model features.": "缺失值会扭曲汇总和图表，并影响模型特征。",
-    "Most leading values read as dates or date-times.": "大部分前列取值可解析为日期或日期时间。",
-    "No rule matched; review the column by hand.": "没有规则匹配，请人工复核该字段。",
-    "Repeated rows inflate counts and weight some records twice in models.": "重复行会夸大计数，并使部分记录在模型中被重复加权。",
-    "Shows how evenly the target classes are represented.": "展示目标各类别的均衡程度。",
-    "Shows spread, skew and extreme values of a numeric column.": "展示数值字段的离散程度、偏度和极端值。",
-    "Shows volume over time and gaps in the record.": "展示随时间变化的数据量和记录缺口。",
-    "Shows which categories dominate and how many rows each holds.": "展示占主导的类别及各类别行数。",
-    "Shows which numeric columns move together.": "展示哪些数值字段同向变化。",
-    "So many distinct values make group comparisons noisy and features sparse.": "取值过多会使分组比较噪声大、特征稀疏。",
-    "Split with stratification and judge models by precision, recall, F1 or PR-AUC rather than accuracy.":
-        "采用分层划分，并用精确率、召回率、F1 或 PR-AUC 而非准确率评估模型。",
-    "The column holds no value at all.": "该字段没有任何取值。",
-    "The name or the near-unique values mark an identifier rather than a feature.": "字段名或近乎唯一的取值表明这是标识字段而非特征。",
-    "The name reads like a label or outcome and there are few classes.": "字段名像标签或结果，且类别较少。",
-    "Use an explicit 'Unknown' category, the most frequent value, or drop affected rows, as the meaning allows.":
-        "视业务含义使用“未知”类别、众数填补或删除相关行。",
-    "Values fall outside the 1.5 IQR fences.": "存在超出 1.5 倍四分位距范围的取值。",
-    "With an uneven target, accuracy hides poor results on the rare classes.": "目标不均衡时，准确率会掩盖少数类别上的较差表现。",
+    "No row has a value here.": "没有任何一行在此有值。",
+    "Between two and a few classes, and an outcome word in the name.": "名称含结果类词语，且只有少数几个类别。",
+    "Either the name has an identifier word, or almost no value repeats.": "名称含标识类词语，或几乎没有重复取值。",
+    "The first values were tested as dates and passed.": "前若干取值按日期检验并通过。",
+    "The same few values come up again and again.": "少数几个取值反复出现。",
+    "Numbers with too many different values to count as groups.": "数值种类过多，不能视为分组。",
+    "Values are long, or nearly every row has its own.": "取值较长，或几乎每行各不相同。",
+    "This data type is outside all rules.": "该数据类型不在任何规则之内。",
+    "Compare rows with and without a number before choosing a fill value.":
+        "选择填充值之前，先比较有值与无值的行。",
+    "Count the gap as a group of its own until its cause is known.": "在查明原因之前，把缺失单独算作一组。",
+    "Train only on rows whose outcome is known; score the others later.": "只用结果已知的行训练，其余留待评分。",
+    "Ask the source whether no date stands for an event still to come.":
+        "向数据来源确认：没有日期是否表示事件尚未发生。",
+    "Treat no text and empty text as one thing, then look at which sources leave it out.":
+        "把无文本与空文本视为同一情况，再查看哪些来源漏填。",
+    "Look up when the gaps began and which source they come from.": "查清缺失从何时开始、来自哪个来源。",
+    "These rows equal an earlier row in every column.": "这些行与前面某一行的所有字段都相同。",
+    "Trace one pair back to its source: a second load calls for removal, a second event for a key that tells them apart.":
+        "先追溯其中一对的来源：重复导入则删除，确属两次事件则补充可区分的键。",
+    "Some rows have no value here, so figures on this column leave them out.":
+        "部分行在此没有取值，该字段的统计不包含这些行。",
+    "Not one row has a value here.": "没有任何一行在此有取值。",
+    "Find out if the export still fills this field; if not, remove it from the header.":
+        "确认导出是否仍写入该字段；若否，请从表头移除。",
+    "All rows with a value share the same one.": "所有有值的行取值相同。",
+    "Note the value in the table's description and skip the column in comparisons.":
+        "把该值写入表说明，比较时跳过该字段。",
+    "Values here name single records.": "此处的取值用于标识单条记录。",
+    "Use it as a join key, and hide it from charts.": "作为关联键使用，不放入图表。",
+    "Most groups by this column would hold only a row or two.": "按该字段分组时，多数组只有一两行。",
+    "Cut the values down to a shared part, such as a prefix or a region, before grouping.":
+        "分组前先归并到共同部分，例如前缀或地区。",
+    "Some numbers lie more than 1.5 quartile ranges beyond the middle half.":
+        "部分数值超出中间一半之外 1.5 倍四分位距。",
+    "The smallest class has less than 35% of the rows with a label.": "最小类别占有标签行的比例低于 35%。",
+    "Report results per class, and keep the class shares equal in every split.":
+        "按类别分别报告结果，并在每次划分中保持类别比例。",
+    "Where the numbers cluster, and how far the rest reach.": "数值集中在哪里，其余延伸多远。",
+    "Rows per value, largest first.": "每个取值的行数，从多到少。",
+    "Rows per month; a missing month stands out.": "每月行数，缺失的月份一目了然。",
+    "Each class's part of the labelled rows.": "各类别占有标签行的份额。",
+    "Pairs of numbers that rise and fall together.": "同升同降的数值字段对。",
 }
 
-# Fragments of the outlier advice, whose bounds vary.
-ADVICE_ZH = [
-    ("Values outside [", "超出 ["),
-    ("] may be real extremes or entry errors; check them, then cap or transform if needed.",
-     "] 的取值可能是真实极端值或录入错误；请核查，必要时截断或变换。"),
-]
+# The outlier advice, whose bounds vary.
+ADVICE_ZH = [(r"^Look first at rows below (\S+) or above (\S+); sort by this column to see whether they share a source\.$",
+              "先查看低于 $1 或高于 $2 的行；按该字段排序，看它们是否来自同一来源。")]
 
 MESSAGE_COLUMNS = ("details", "recommendation", "reason", "rationale")
 
@@ -121,15 +127,17 @@ def translate_message(x: Column) -> Column:
     for k, v in MESSAGE_ZH.items():
         items += [F.lit(k), F.lit(v)]
     out = F.coalesce(F.element_at(F.create_map(*items), x), x)
-    for a, b in ADVICE_ZH:
-        out = F.replace(out, F.lit(a), F.lit(b))
+    for pattern, chinese in ADVICE_ZH:
+        out = F.regexp_replace(out, pattern, chinese)
     return out
 
 
 def translate_metric(x: Column) -> Column:
-    for a, b in METRIC_ZH:
-        x = F.replace(x, F.lit(a), F.lit(b))
-    return x
+    """Chinese form of a metric text: the first pattern that fits the whole text decides."""
+    out = x
+    for pattern, chinese in reversed(METRIC_ZH):
+        out = F.when(x.rlike(pattern), F.regexp_replace(x, pattern, chinese)).otherwise(out)
+    return out
 
 
 def localize_findings(df: DataFrame, language: str | None, enum_columns: Iterable[str] = ENUM_COLUMNS,

@@ -8,10 +8,11 @@ word list is a guard against mistakes, not a sandbox; calls that reach into the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.sqltext import extract_sql, screen_reason, unsafe_call_pattern
+from tablelens.functions.sqltext import extract_sql, reaches_outside, screen_reason
+from tablelens.session import new_work_dir
 
 
 def extracted(replies: DataFrame) -> DataFrame:
@@ -47,19 +48,19 @@ def query_session(spark: SparkSession, table: DataFrame | None = None, table_pat
     return s
 
 
-def run_statement(session: SparkSession, sql: str, max_rows: int | None = 500) -> tuple[str, int, bool, str | None]:
-    """(status, rows_returned, truncated, error) for one screened statement."""
-    import re
-    if re.search(unsafe_call_pattern(), sql):
-        return "error", 0, False, "calls that reach outside the query engine are not allowed"
+def run_statement(session: SparkSession, sql: str, max_rows: int = 500) -> tuple[str, list[Row], bool, str | None]:
+    """(status, rows, truncated, error) for one screened statement.
+
+    At most ``max_rows + 1`` rows are computed, with all their columns, so that a failing
+    expression counts as an error even where only the number of rows is wanted.
+    """
+    if reaches_outside(sql):
+        return "error", [], False, "the statement reaches outside the table it was given"
     try:
-        df = session.sql(sql)
-        if max_rows is None:
-            return "ok", df.count(), False, None
-        n = df.limit(max_rows + 1).count()
-        return "ok", min(n, max_rows), n > max_rows, None
+        rows = session.sql(sql).limit(max_rows + 1).collect()
+        return "ok", rows[:max_rows], len(rows) > max_rows, None
     except Exception as e:  # any planning or runtime failure is reported as a value
-        return "error", 0, False, f"{type(e).__name__}: {str(e).splitlines()[0][:300]}"
+        return "error", [], False, f"{type(e).__name__}: {e}"
 
 
 def table_query(spark: SparkSession, replies: DataFrame, table_path: str, max_rows: int = 500) -> DataFrame:
@@ -71,7 +72,10 @@ def table_query(spark: SparkSession, replies: DataFrame, table_path: str, max_ro
     sc = screened(replies)
     distinct = [r["sql"] for r in sc.where(F.col("verdict") == "allowed").select("sql").distinct().collect()]
     session = query_session(spark, table_path=table_path)
-    outcomes = [(q, *run_statement(session, q, max_rows)) for q in distinct]
+    outcomes = []
+    for sql in distinct:
+        status, rows, truncated, error = run_statement(session, sql, max_rows)
+        outcomes.append((sql, status, len(rows), truncated, error))
     schema = "sql string, status string, rows_returned bigint, truncated boolean, error string"
     res = spark.createDataFrame(outcomes, schema)
     allowed = sc.where(F.col("verdict") == "allowed").join(res, "sql", "left").select(
@@ -80,3 +84,30 @@ def table_query(spark: SparkSession, replies: DataFrame, table_path: str, max_ro
         "reply_id", F.lit("refused").alias("status"), F.lit(0).cast("long").alias("rows_returned"),
         F.lit(False).alias("truncated"), F.col("reason").alias("error"))
     return allowed.unionByName(refused)
+
+
+def statement_rows(spark: SparkSession, replies: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All result rows of each distinct allowed statement, and the statements that failed.
+
+    The first table has ``sql, row_data`` (a JSON object per row, nulls included), the second
+    ``sql, error``. Each result is written by the executors to its own new folder; none passes
+    through the driver.
+    """
+    allowed = screened(replies).where(F.col("verdict") == "allowed").select("sql").distinct()
+    session = query_session(spark, table=table)
+    written, failed = [], []
+    for sql in (r["sql"] for r in allowed.toLocalIterator()):
+        if reaches_outside(sql):
+            failed.append((sql, "the statement reaches outside the table it was given"))
+            continue
+        path = new_work_dir(spark, "statement-rows")
+        try:
+            found = session.sql(sql)
+            body = F.to_json(F.struct(*[found[i] for i in range(len(found.columns))]), {"ignoreNullFields": "false"})
+            found.select(F.lit(sql).alias("sql"), body.alias("row_data")).write.parquet(path)
+            written.append(path)
+        except Exception as e:  # any planning or runtime failure is reported as a value
+            failed.append((sql, f"{type(e).__name__}: {e}"))
+    schema = "sql string, row_data string"
+    rows = spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
+    return rows, spark.createDataFrame(failed, "sql string, error string")

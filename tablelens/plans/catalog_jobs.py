@@ -396,3 +396,54 @@ def owner_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("analysed"),
         F.count_if(F.col("high_severity") > 0).alias("with_high_issues"),
     ).withColumn("high_share", F.col("with_high_issues") / F.col("analysed"))
+
+
+def column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How the missing rate and distinct share of each column name change between upload months."""
+    columns = catalog_analysis(spark, folder).tp.overview.dropDuplicates(["dataset_id", "column"])
+    months = _registry(spark, folder).select(
+        F.col("id").alias("dataset_id"), F.to_date(F.date_trunc("month", "created_at")).alias("month"))
+    monthly = columns.join(months, "dataset_id").groupBy("column", "month").agg(
+        F.count(F.lit(1)).alias("datasets"), F.sum("n").alias("rows"),
+        (F.sum("missing_count") / F.sum("n")).alias("missing_rate"),
+        (F.sum("unique_count") / F.sum("n")).alias("distinct_share"))
+    before = Window.partitionBy("column").orderBy("month")
+    return monthly.select("*", (F.col("missing_rate") - F.lag("missing_rate").over(before)).alias("missing_change"),
+                          (F.col("distinct_share") - F.lag("distinct_share").over(before)).alias("distinct_change"))
+
+
+def customers_across_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that are in at least two stored datasets, with the range of their tenure and how often they left."""
+    stored = latest_rows(_rows(spark, folder).unionByName(load(spark, folder, "reupload_rows")))
+    value = F.from_json("row_data", "map<string,variant>")
+
+    def number(name: str):
+        """The value as JSON text if it is a number, else null."""
+        v = F.element_at("v", name)
+        return F.when(F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.to_json(v))
+
+    rows = stored.select("dataset_id", "row_index", value.alias("v")).select(
+        "dataset_id", "row_index", number("customer_id").alias("customer"),
+        number("tenure").cast("double").cast("long").alias("tenure"), number("churn").cast("double").alias("churn"))
+    rows = rows.where(F.col("customer").rlike(r"^-?\d+$")).withColumn("customer_id", F.col("customer").cast("long"))
+    last = rows.groupBy("customer_id", "dataset_id").agg(F.max_by(F.struct("tenure", "churn"), "row_index").alias("last"))
+    return (last.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("datasets"), F.min("last.tenure").alias("min_tenure"), F.max("last.tenure").alias("max_tenure"),
+                 F.count_if(F.col("last.churn") == 1).alias("churned_in"), F.count_if(F.col("last.churn") == 0).alias("stayed_in"))
+            .where("datasets >= 2"))
+
+
+CUSTOMERS_ACROSS_UPLOADS_SQL = """
+WITH stored AS (
+    SELECT dataset_id, row_index, arg_max(row_data, id) AS row_data
+    FROM (SELECT * FROM dataset_rows UNION ALL SELECT * FROM reupload_rows) GROUP BY ALL),
+known AS (
+    SELECT dataset_id, row_index, CAST(row_data->>'customer_id' AS BIGINT) AS customer_id,
+           TRY_CAST(row_data->>'tenure' AS BIGINT) AS tenure, TRY_CAST(row_data->>'churn' AS BIGINT) AS churn
+    FROM stored WHERE json_type(row_data, '$.customer_id') IN ('UBIGINT', 'BIGINT')),
+latest AS (
+    SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY dataset_id, customer_id ORDER BY row_index DESC) = 1)
+SELECT customer_id, count(*) AS datasets, min(tenure) AS min_tenure, max(tenure) AS max_tenure,
+       count(*) FILTER (churn = 1) AS churned_in, count(*) FILTER (churn = 0) AS stayed_in
+FROM latest GROUP BY customer_id HAVING count(*) >= 2
+"""

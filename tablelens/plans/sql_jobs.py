@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import tablequery
-from tablelens.sources.tables import load, table_path
+from tablelens.session import new_work_dir
+from tablelens.sources.tables import load, nan_to_null, table_path
 
 
 def replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +32,10 @@ def sql_refusal_summary(spark: SparkSession, folder: str) -> DataFrame:
 def table_query(spark: SparkSession, folder: str) -> DataFrame:
     """Run every allowed statement read-only on the customer table; status, rows and truncation."""
     return tablequery.table_query(spark, replies(spark, folder), table_path(folder, "subscribers"))
+
+
+def table_query_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Result rows of every allowed model-written query on the customer table; failures are written beside them."""
+    rows, failures = tablequery.statement_rows(spark, replies(spark, folder), nan_to_null(load(spark, folder, "subscribers")))
+    failures.write.parquet(new_work_dir(spark, "failed-statements"))
+    return rows

@@ -32,6 +32,7 @@ def write_csv_folder(df: DataFrame, path: str) -> DataFrame:
     (df.write.mode("errorifexists")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("emptyValue", '""').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
     # Nulls are written as bare empty fields and empty strings as "". Reading with a null
     # marker that never occurs keeps the two apart: bare empty fields come back null.

@@ -16,12 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the file ``<name>.parquet`` of a folder of tables (new files of that name in the folder)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """Stream the table ``<name>.parquet`` of a folder of tables: one file, or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return dir_stream(spark, path, spark.read.parquet(path).schema, max_files)
 
 
 def dir_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:

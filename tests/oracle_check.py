@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = ["subscribers", "datasets", "dataset_rows", "analysis_reports", "questions", "model_replies",
-          "upload_files", "knowledge_files"]
+          "upload_files", "reupload_rows", "knowledge_files"]
 
 
 def duck(sf_dir: str, sql: str):

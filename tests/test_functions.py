@@ -36,10 +36,10 @@ def test_date_layouts(spark):
 def test_localize_translates_values_messages_and_labels(spark):
     from tablelens.operators.localize import localize_findings
     df = spark.createDataFrame(
-        [("high", "missing_values", "age", "12 missing (4.0%)", "The column holds no value at all.", "custom text")],
+        [("high", "missing_values", "age", "12 missing (4.0%)", "Not one row has a value here.", "custom text")],
         "severity string, issue_type string, column string, metric string, details string, recommendation string")
     assert localize_findings(df, "en").collect() == df.collect()
     zh = localize_findings(df, "zh")
     assert zh.columns == ["严重度", "问题类型", "字段", "指标", "说明", "建议"]
     r = zh.collect()[0]
-    assert tuple(r) == ("高", "缺失值", "age", "12 缺失（4.0%）", "该字段没有任何取值。", "custom text")
+    assert tuple(r) == ("高", "缺失值", "age", "12 缺失（4.0%）", "没有任何一行在此有取值。", "custom text")

@@ -21,6 +21,7 @@ CASES = [
     (catalog_jobs.owner_activity, catalog_jobs.OWNER_ACTIVITY_SQL),
     (catalog_jobs.uploads_by_month, catalog_jobs.UPLOADS_BY_MONTH_SQL),
     (catalog_jobs.report_clock_skew, catalog_jobs.REPORT_CLOCK_SKEW_SQL),
+    (catalog_jobs.customers_across_uploads, catalog_jobs.CUSTOMERS_ACROSS_UPLOADS_SQL),
     (catalog_jobs.registry_consistency, catalog_jobs.REGISTRY_CONSISTENCY_SQL),
     (retrieval_jobs.referenced_columns, retrieval_jobs.REFERENCED_COLUMNS_SQL),
     (retrieval_jobs.question_language_mix, retrieval_jobs.QUESTION_LANGUAGE_MIX_SQL),
