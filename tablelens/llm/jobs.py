@@ -42,7 +42,7 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048."""
-    return packed_sequences(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
+    return packed_sequences(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), remembered=1_000_000)
 
 
 def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,14 +43,15 @@ def first_fit(lengths: list[int], room: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, room: int, id_col: str, text_col: str, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, room: int, id_col: str, text_col: str, end_id: int,
+                 remembered: int) -> DataFrame:
     """`(id, start, length, ids_crc32, doc_tokens)` per piece of at most `room` ids; `end_id` closes each document."""
     definition = Path(tokenizer_file).read_bytes()
     id_type = docs.schema[id_col].dataType.simpleString()
     closing = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
+        encoder = word_encoder(definition, remembered)
         for batch in few_rows(batches):
             rows, pieces = [], []
             for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
@@ -68,14 +69,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, room: int, id_col: str, t
 
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str, room: int = 2048, id_col: str = "doc_id",
-                     text_col: str = "text", end_id: int = 1) -> DataFrame:
+                     text_col: str = "text", end_id: int = 1, remembered: int = 100_000) -> DataFrame:
     """Where each piece of each document lies: `(id_col, start, length, ids_crc32, doc_tokens, sequence_id, offset)`.
 
     `start` counts the document's ids before the piece, `offset` the sequence's. Null and empty
     texts give one piece that holds `end_id` alone; repeated rows are packed each for itself; other
-    columns are ignored and an empty table gives an empty result.
+    columns are ignored and an empty table gives an empty result. Workers keep `remembered` words in
+    memory to save time; the result does not depend on it.
     """
-    pieces = token_pieces(docs, tokenizer_file, room, id_col, text_col, end_id)
+    pieces = token_pieces(docs, tokenizer_file, room, id_col, text_col, end_id, remembered)
     pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
     groups = pieces.where(F.col("length") < room).count() // GROUP_PIECES + 1
 

@@ -7,18 +7,16 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Most words that one worker remembers. Frequent words come early, so the rest are rare.
-REMEMBERED = 400_000
-
-
 class WordEncoder:
     """Encodes each different word once and puts texts together from the results.
 
     Only for tokenizers that split at ASCII white space and drop it: there a text's ids are those
-    of its words in turn.
+    of its words in turn. At most `remembered` words are kept, at about 250 bytes each; frequent
+    words come early, so the rest are rare.
     """
 
-    def __init__(self, definition: bytes) -> None:
+    def __init__(self, definition: bytes, remembered: int = 100_000) -> None:
+        self._remembered = remembered
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[bytes, bytes] = {}
@@ -58,7 +56,7 @@ class WordEncoder:
         new = [w for w in every if w not in known]
         if new:
             fresh = self._learn(new)
-            if len(known) + len(fresh) <= REMEMBERED:
+            if len(known) + len(fresh) <= self._remembered:
                 known.update(fresh)
             else:
                 known = {w: known[w] for w in every if w in known} | fresh
@@ -66,6 +64,6 @@ class WordEncoder:
 
 
 @lru_cache(1)
-def word_encoder(definition: bytes) -> WordEncoder:
+def word_encoder(definition: bytes, remembered: int) -> WordEncoder:
     """The encoder of this worker process, kept from task to task with the words it knows."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, remembered)
