@@ -113,7 +113,9 @@ def with_site_quality(docs: DataFrame, classifier: TextClassifier, host: Column,
                         pa.float64())
 
     columns = docs.columns
-    scored = docs.select(F.struct(*columns).alias("doc"), host.alias("host"), path.alias("path"), log_odds(text_col).alias("odds"))
+    # Odds are never null. Saying so keeps Spark from scoring all texts once more to filter out nulls before the join.
+    odds = F.coalesce(log_odds(text_col), F.lit(0.0))
+    scored = docs.select(F.struct(*columns).alias("doc"), host.alias("host"), path.alias("path"), odds.alias("odds"))
     score = 1 / (1 + F.exp(-F.col("odds")))
     paths = materialize(scored.groupBy("host", "path").agg(F.sum(score).alias("good"), F.count(F.lit(1)).alias("n")))
     overall = paths.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5

@@ -79,6 +79,13 @@ def test_quality_without_labels_or_rows(docs, nothing, spark):
     assert nothing.select(quality_verdict(F.col("text"), learn_references(nothing))).count() == 0
 
 
+def test_texts_are_scored_once(docs, spark):
+    model = learn_classifier(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    kept = with_site_quality(docs, model, F.col("source"), F.col("lang")).where("site_quality.kept")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_licences(spark, nothing):
     rows = [(1, "Copyright (c) 2020 Someone\n\n" + MIT.replace("sublicense", "sub-licence").replace("\n", " \n ")),
             (2, "words\n* released under the MIT  licence\nmore"), (3, "MIT is a place"), (4, None), (5, ""), (2, "All Rights Reserved")]
