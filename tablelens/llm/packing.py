@@ -52,9 +52,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, room: int, id_col: str, t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition, remembered)
-        for batch in few_rows(batches):
+        for batch in few_rows(batches, 500):
             rows, pieces = [], []
-            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+            for row, ids in enumerate(encoder.encode(batch.column(1))):
                 ids += closing
                 for start in range(0, len(ids), 4 * room):
                     part = ids[start:start + 4 * room]

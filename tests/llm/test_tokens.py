@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
@@ -40,6 +41,14 @@ def reference():
     return tiktoken.Encoding("reference", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def word_encoders():
+    tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    # So few remembered words that some are encoded anew.
+    return WordEncoder(open(path("word_bpe_49k.json"), "rb").read(), remembered=50), tokenizer
+
+
 def test_byte_bpe_equals_tiktoken(bpe, reference):
     texts = [r[1] for r in documents()] + ODD
     for text, ids in zip(texts, bpe.encode(texts)):
@@ -71,8 +80,18 @@ def test_word_encoder_equals_tokenizer():
     tokenizer.encode_special_tokens = True
     texts = [r[1] or "" for r in documents()] + ODD
     for _ in range(2):  # the second time from memory
-        for text, ids in zip(texts, encoder.encode(texts)):
+        for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([None, "", " "], pa.string())) == [b"", b"", b""]
+    assert encoder.encode(pa.array([], pa.string())) == []
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(" \n\x1c\x85　aAHhİΣσé中0²'s,.!\u0331\u0301"), max_size=30), min_size=1, max_size=3))
+def test_word_encoder_on_any_text(word_encoders, texts):
+    encoder, tokenizer = word_encoders
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_first_fit_equals_a_plain_search():
