@@ -125,9 +125,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .withColumn("component", F.coalesce("component", "node")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low <> high").select("key"))
-    rest = materialize(placed.join(open_keys, "key", "left_semi").join(facts, "node"))
+    rest = materialize(placed.join(open_keys, "key", "left_semi"))
+    keys = rest.groupBy("node").agg(F.collect_set("key").alias("keys"))  # a bounded number per set
+    rest = materialize(rest.join(facts, "node").join(keys, "node"))
+    # Similar sets share many keys; a pair is proposed at the smallest of them alone.
     across = (rest.alias("x").join(rest.alias("y"), F.expr("x.key = y.key and x.node < y.node and x.component <> y.component"
-                                                           f" and {_could_link('x', 'y', threshold)}"))
+                                                           f" and {_could_link('x', 'y', threshold)}"
+                                                           " and x.key = array_min(array_intersect(x.keys, y.keys))"))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     components = connected_components(links.union(checked(across)))
 
