@@ -68,7 +68,7 @@ def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = _documents(spark, folder)
-    verdict = quality_verdict(F.col("text"), learn_references(docs))
+    verdict = quality_verdict(F.col("text"), F.col("lang"), learn_references(docs))
     return docs.select("doc_id", verdict.alias("v")).select("doc_id", "v.*")
 
 
@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return docs.where(quality_verdict(F.col("text"), learn_references(docs))["kept"])
+    return docs.where(quality_verdict(F.col("text"), F.col("lang"), learn_references(docs))["kept"])
 
 
 def keep_good_sites(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,10 @@
 A reference is learned per language from all documents: how often each class of character occurs,
 and each of the most common words. Menus, symbol noise, shouting and word lists have another
 make-up. Their Jensen-Shannon distance to even the nearest reference is large, and they are
-rejected, unless the text is too short for its histogram to mean anything.
+rejected, unless the text is too short for its histogram to mean anything. Languages may be
+labelled wrongly, so the references of the larger ones hold for every document; that of a small
+one, which a few odd texts can shape, holds for its own. Documents of a language with too few
+words for a reference are not compared.
 """
 
 from __future__ import annotations
@@ -34,7 +37,9 @@ _SYMBOL = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 BUCKETS = 4096
 #: Common words per language.
 COMMON = 32
-#: A language has a reference of its own if it makes up this share of all words.
+#: A language has a reference if it has this many words, enough for a steady histogram.
+LEAST_WORDS = 2000
+#: Its reference holds for documents of other languages too if it makes up this share of all words.
 LEAST_SHARE = 0.005
 WINDOW = 8
 
@@ -87,21 +92,31 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageReferences:
-    """A row per language: shares of the character classes, its common words' buckets and their shares."""
+    """A row per language: shares of the character classes, its common words' buckets and their shares.
 
+    `shared` marks the references that hold for documents of every language.
+    """
+
+    langs: list[str | None]
+    shared: np.ndarray
     classes: np.ndarray
     common: np.ndarray
     words: np.ndarray
 
-    def distances(self, data: np.ndarray) -> tuple[float, float]:
-        """Distances of a text's character classes and common words to the nearest reference of each."""
+    def distances(self, data: np.ndarray, lang: str | None) -> tuple[float, float]:
+        """Distances of a text's character classes and common words to the nearest reference of each.
+
+        Both are 0 if the text's language has no reference.
+        """
         classes, words = histograms(data)
-        if not len(self.classes) or not words.sum():
+        if lang not in self.langs or not words.sum():
             return 0.0, 0.0
-        by_class = js_distance(classes / classes.sum(), self.classes)
-        shares = words[self.common] / words.sum()
+        held = self.shared.copy()
+        held[self.langs.index(lang)] = True
+        by_class = js_distance(classes / classes.sum(), self.classes[held])
+        shares = words[self.common[held]] / words.sum()
         shares = np.c_[shares, 1 - shares.sum(axis=1)]
-        return float(by_class.min()), float(js_distance(shares, self.words).min())
+        return float(by_class.min()), float(js_distance(shares, self.words[held]).min())
 
 
 def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageReferences:
@@ -124,38 +139,41 @@ def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     counts = materialize(counts.groupBy("lang", "at").agg(F.sum("n").alias("n")))
     totals = counts.where(F.col("at") >= CLASSES).groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("words"))
     least = LEAST_SHARE * (totals.agg(F.sum("words")).first()[0] or 0)
-    large = totals.where(F.col("words") >= least)  # at most 1 / LEAST_SHARE rows
-    rows = counts.join(F.broadcast(large), F.col("lang").eqNullSafe(F.col("of")), "left_semi").collect()
+    steady = totals.where(F.col("words") >= LEAST_WORDS)
+    rows = counts.join(F.broadcast(steady), F.col("lang").eqNullSafe(F.col("of")), "left_semi").toArrow()
     table: dict[str | None, np.ndarray] = {}
-    for lang, at, n in rows:
+    for lang, at, n in zip(*(rows[name].to_pylist() for name in ("lang", "at", "n"))):
         table.setdefault(lang, np.zeros(CLASSES + BUCKETS))[at] = n
-    classes, common, shares = [], [], []
+    shared, classes, common, shares = [], [], [], []
     for counts_of in table.values():
         words_of = counts_of[CLASSES:]
         top = np.argsort(-words_of, kind="stable")[:COMMON]
         share = words_of[top] / words_of.sum()
+        shared.append(words_of.sum() >= least)
         classes.append(counts_of[:CLASSES] / counts_of[:CLASSES].sum())
         common.append(top)
         shares.append(np.r_[share, 1 - share.sum()])
-    return LanguageReferences(np.array(classes), np.array(common, np.int64).reshape(-1, COMMON), np.array(shares))
+    return LanguageReferences(list(table), np.array(shared, bool), np.array(classes),
+                              np.array(common, np.int64).reshape(-1, COMMON), np.array(shares))
 
 
 _RESULT = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, "
            "base_failed: boolean, class_distance: double, word_distance: double, kept: boolean>")
 
 
-def quality_verdict(text: Column, references: LanguageReferences, rules: QualityRules = QualityRules()) -> Column:
+def quality_verdict(text: Column, lang: Column, references: LanguageReferences,
+                    rules: QualityRules = QualityRules()) -> Column:
     """A struct with the text's counts, its distances and whether the rules keep it.
 
     Null, empty and blank texts have no words and fail the least length. A text is judged whole,
-    whatever its length, and by itself, so that copies get the same verdict.
+    whatever its length, and by itself, so that copies in one language get the same verdict.
     """
-    def judge(text: str | None) -> dict:
+    def judge(text: str | None, lang: str | None) -> dict:
         data = as_bytes(text)
         words = word_hashes(data)
         n, repeated = len(words), repeated_words(words)
         failed = n < rules.least_words or 100 * repeated > rules.most_repeated_percent * n
-        classes, common = references.distances(data)
+        classes, common = references.distances(data, lang)
         usual = n < rules.judged_words or (classes <= rules.class_distance and common <= rules.word_distance)
         characters = (data & 0xC0) != 0x80
         return {"n_words": n, "word_chars": int(characters.sum() - (_CLASS[data] == 3).sum()),
@@ -166,7 +184,7 @@ def quality_verdict(text: Column, references: LanguageReferences, rules: Quality
     result_type = to_arrow_type(DataType.fromDDL(_RESULT))
 
     @F.arrow_udf(_RESULT)
-    def verdicts(texts: pa.Array) -> pa.Array:
-        return pa.array([judge(t.as_py()) for t in texts], result_type)
+    def verdicts(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return pa.array([judge(t.as_py(), lang.as_py()) for t, lang in zip(texts, langs)], result_type)
 
-    return verdicts(text)
+    return verdicts(text, lang.cast("string"))

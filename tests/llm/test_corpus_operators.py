@@ -43,7 +43,7 @@ def test_rule_counts_equal_plain_counts(docs, spark):
     rng = random.Random(1)
     extra = [(100, "a b c d e f g h " * 3 + sentence(rng, 40), None), (101, "# x\n$ y\n# x\n\n\n <|>é\n", "en")]
     both = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(extra, "doc_id long, text string, lang string"))
-    found = both.select("text", quality_verdict(F.col("text"), learn_references(both)).alias("v")).collect()
+    found = both.select("text", quality_verdict(F.col("text"), F.col("lang"), learn_references(both)).alias("v")).collect()
     for r in found:
         text = r.text or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -62,7 +62,7 @@ def test_quality_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     judged = with_site_quality(docs, learn_classifier(docs, labels.where("doc_id % 2 = 0")), F.col("source"), F.col("lang"))
-    rows = (judged.withColumn("rules", quality_verdict(F.col("text"), learn_references(docs)))
+    rows = (judged.withColumn("rules", quality_verdict(F.col("text"), F.col("lang"), learn_references(docs)))
             .join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "site_quality.kept", F.col("rules.kept").alias("by_rules"),
                                                                      F.col("rules.base_failed").alias("failed")).collect())
     good = [r for r in rows if r.quality == 1]
@@ -71,12 +71,26 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert sum(r.by_rules for r in good if not r.failed) >= 0.99 * sum(not r.failed for r in good)
 
 
+def test_small_languages_are_not_judged_by_others(spark):
+    rng = random.Random(5)
+    russian = "река камень свет под сад зима письмо бумага музыка рано семь окно и в на не".split()
+    rows = [(i, sentence(rng, 500), "en") for i in range(1200)]
+    rows += [(2000 + i, " ".join(rng.choice(russian) + rng.choice(russian) for _ in range(60)), "ru") for i in range(40)]
+    rows += [(3000, " ".join(rng.choice(russian) for _ in range(60)), "bg")]
+    both = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = learn_references(both)
+    assert sorted(references.langs) == ["en", "ru"]
+    verdict = quality_verdict(F.col("text"), F.col("lang"), references)
+    found = both.where("lang <> 'en'").select(verdict.alias("v")).where("not v.base_failed").select("v.kept").collect()
+    assert len(found) >= 40 and all(r.kept for r in found)
+
+
 def test_quality_without_labels_or_rows(docs, nothing, spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = learn_classifier(docs, none)
     assert with_site_quality(docs, model, F.col("source"), F.col("lang")).count() == len(documents())
     assert with_site_quality(nothing, model, F.col("source"), F.col("lang")).count() == 0
-    assert nothing.select(quality_verdict(F.col("text"), learn_references(nothing))).count() == 0
+    assert nothing.select(quality_verdict(F.col("text"), F.col("lang"), learn_references(nothing))).count() == 0
 
 
 def test_texts_are_scored_once(docs, spark):
