@@ -46,13 +46,23 @@ WINDOW = 8
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules; the greatest distances hold from `judged_words` words on."""
+    """Limits of the rules; the greatest distances hold from `judged_words` words on.
+
+    The shares of common words in a text of n words stray from those of its language by about
+    1 / sqrt(n), so their limit falls with n, from `word_distance` to `long_word_distance`. A text
+    without any common word is about 0.39 from its language and over the limit from 100 words on.
+    """
 
     least_words: int = 20
     most_repeated_percent: int = 30
     judged_words: int = 40
     class_distance: float = 0.28
     word_distance: float = 0.42
+    long_word_distance: float = 0.22
+    word_distance_spread: float = 1.6
+
+    def greatest_word_distance(self, n_words: int) -> float:
+        return min(self.word_distance, self.long_word_distance + self.word_distance_spread / max(n_words, 1) ** 0.5)
 
 
 def histograms(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +184,7 @@ def quality_verdict(text: Column, lang: Column, references: LanguageReferences,
         n, repeated = len(words), repeated_words(words)
         failed = n < rules.least_words or 100 * repeated > rules.most_repeated_percent * n
         classes, common = references.distances(data, lang)
-        usual = n < rules.judged_words or (classes <= rules.class_distance and common <= rules.word_distance)
+        usual = n < rules.judged_words or (classes <= rules.class_distance and common <= rules.greatest_word_distance(n))
         characters = (data & 0xC0) != 0x80
         return {"n_words": n, "word_chars": int(characters.sum() - (_CLASS[data] == 3).sum()),
                 "n_symbols": int(_SYMBOL[data].sum()), "n_dup_lines": repeated_lines(data.tobytes()),

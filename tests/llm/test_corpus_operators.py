@@ -71,6 +71,16 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert sum(r.by_rules for r in good if not r.failed) >= 0.99 * sum(not r.failed for r in good)
 
 
+def test_lists_without_common_words_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    rng = random.Random(6)
+    lists = [(" ".join("".join(rng.choices("abdegiklmnoprstu", k=rng.randint(3, 8))) for _ in range(n)) + ".", "en")
+             for n in (150, 400, 3000)]  # made up for the test
+    verdict = quality_verdict(F.col("text"), F.col("lang"), learn_references(docs))
+    found = spark.createDataFrame(lists, "text string, lang string").select(verdict.alias("v")).collect()
+    assert [(r.v.base_failed, r.v.class_distance <= 0.28, r.v.kept) for r in found] == [(False, True, False)] * 3
+
+
 def test_small_languages_are_not_judged_by_others(spark):
     rng = random.Random(5)
     russian = "река камень свет под сад зима письмо бумага музыка рано семь окно и в на не".split()
