@@ -1,4 +1,7 @@
-"""Wordings of common licences: full texts of the short ones and the notices that name the others."""
+"""Wordings of common licences: full texts and notices; long texts are files in `license_wordings`."""
+
+import re
+from pathlib import Path
 
 _AS_IS = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
@@ -40,15 +43,63 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
-#: Known wordings by SPDX identifier.
-LICENSE_TEXTS = {
-    "0BSD": [ZERO_BSD, "Licensed under the BSD Zero Clause License."],
+_BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+BSD_2 = _BSD_CLAUSES + _BSD_DISCLAIMER
+
+BSD_3 = _BSD_CLAUSES + """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+""" + _BSD_DISCLAIMER
+
+
+def _headed(title: str, text: str) -> list[str]:
+    """A short licence as it stands in files: with or without title, reservation of rights and numbers of its clauses."""
+    return [head + reserved + body for head in ("", f"{title}\n") for reserved in ("", "All rights reserved.\n")
+            for body in (text, re.sub(r"(?m)^\d\. ", "", text))]
+
+
+def read_wordings(folder: Path) -> dict[str, list[str]]:
+    """Full texts from files named `<licence>.txt`, each also without what follows the end of its terms."""
+    texts = {}
+    for path in sorted(folder.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts[path.stem] = [text, terms, terms + end] if end else [text]
+    return texts
+
+
+_NOTICES = {
+    "0BSD": [*_headed("BSD Zero Clause License", ZERO_BSD), "Licensed under the BSD Zero Clause License."],
     "Apache-2.0": [APACHE_NOTICE, "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
+    "BSD-2-Clause": [*_headed("BSD 2-Clause License", BSD_2), "SPDX-License-Identifier: BSD-2-Clause"],
+    "BSD-3-Clause": [*_headed("BSD 3-Clause License", BSD_3), "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3.",
                      "SPDX-License-Identifier: GPL-3.0-only"],
-    "ISC": [ISC, "Released under the ISC License.", "SPDX-License-Identifier: ISC"],
-    "MIT": [MIT, "MIT License\n" + MIT, "Released under the MIT License.", "SPDX-License-Identifier: MIT"],
+    "ISC": [*_headed("ISC License", ISC), "Released under the ISC License.", "SPDX-License-Identifier: ISC"],
+    "MIT": [*_headed("MIT License", MIT), "Released under the MIT License.", "SPDX-License-Identifier: MIT"],
     "all-rights-reserved": ["All rights reserved."],
 }
+_FULL_TEXTS = read_wordings(Path(__file__).parent / "license_wordings")
+
+#: Known wordings by SPDX identifier.
+LICENSE_TEXTS = {name: _FULL_TEXTS.get(name, []) + _NOTICES.get(name, []) for name in sorted(_FULL_TEXTS | _NOTICES)}

@@ -23,11 +23,12 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
-def license_digests(spark: SparkSession, texts: dict[str, list[str]] = LICENSE_TEXTS) -> DataFrame:
-    """`(license, digest)` of every known wording."""
-    rows = [(name, wording) for name, wordings in texts.items() for wording in wordings]
-    known = spark.createDataFrame(rows, "license string, wording string")
-    return known.select("license", F.sha2(normalised(F.col("wording")), 256).alias("digest")).distinct()
+def license_digests(spark: SparkSession, texts: dict[str, list[str]] | DataFrame = LICENSE_TEXTS) -> DataFrame:
+    """`(license, digest)` of every known wording; a table has `license` and `wording`."""
+    if isinstance(texts, dict):
+        rows = [(name, wording) for name, wordings in texts.items() for wording in wordings]
+        texts = spark.createDataFrame(rows, "license string, wording string")
+    return texts.select("license", F.sha2(normalised(F.col("wording")), 256).alias("digest")).distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.llm.language_id import codewords, language_of, learn_languages
-from tablelens.llm.license_texts import MIT
+from tablelens.llm.license_texts import APACHE_NOTICE, ISC, LICENSE_TEXTS, MIT
 from tablelens.llm.licenses import find_licenses, license_digests
 from tablelens.llm.order_minhash import edit_sensitivity, fingerprint, likeness
 from tablelens.llm.quality_rules import learn_references, quality_verdict
@@ -118,6 +119,21 @@ def test_licences(spark, nothing):
     assert find_licenses(nothing, license_digests(spark)).count() == 0
 
 
+def licences_of(spark, *texts, known=None):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted(map(tuple, find_licenses(rows, known or license_digests(spark)).collect()))
+
+
+def test_full_licence_texts(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    texts = [textwrap.fill(LICENSE_TEXTS[name][0], 60) if name.startswith("BSD") else LICENSE_TEXTS[name][0] for name in names]
+    found = licences_of(spark, *("Copyright (c) 2020, Someone\n\n" + text for text in texts))
+    assert {(i, name) for i, name, whole, _ in found if whole} == set(enumerate(names))
+    own = spark.createDataFrame([("house", "Ask the\nhouse first.")], "license string, wording string")
+    assert licences_of(spark, "ask the house first", known=license_digests(spark, own)) == [(0, "house", True, 1)]
+    assert licences_of(spark, "ask the house first", known=license_digests(spark, {})) == []
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = learn_languages(docs.where("doc_id % 4 <> 2"))
