@@ -12,12 +12,17 @@ EQUIVALENT = {
     "organisation": "organization", "copyright owner": "copyright holder", "non-commercial": "noncommercial",
     "merchantibility": "merchantability", "https:": "http:", "&": " and ",
 }
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©).*$"
+#: Words after "copyright" that belong to licence terms, not to an owner's name.
+_TERMS = r"(?i:holders?|owners?|notices?|licen[sc]es?|laws?|statements?|interests?|rights?|and|or|in|is|to|of|for)\b"
+_MARK = r"(?:\([cC]\)|©|\d|[\[<{])"
+#: An owner's statement at the start of a line, up to a reservation of rights.
+_OWNER = (r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright)[ \t:,]*" + _MARK + r"|\([cC]\)[ \t]*(?:(?i:copyright)|\d|[\[<{])|©"
+          r"|(?:Copyright|COPYRIGHT)[ \t:,]+(?:by[ \t]+)?(?!" + _TERMS + r")\p{Lu}).*?(?=(?i:all rights reserved)|$)")
 
 
 def normalised(text: Column) -> Column:
-    """Lower-case words with single spaces; copyright lines, marks and spelling variants are gone."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """Lower-case words with single spaces; owners' statements, marks and spelling variants are gone."""
+    text = F.lower(F.regexp_replace(text, _OWNER, ""))
     for variant, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))

@@ -134,6 +134,19 @@ def test_full_licence_texts(spark):
     assert licences_of(spark, "ask the house first", known=license_digests(spark, {})) == []
 
 
+def test_only_owners_are_cut_from_licences(spark):
+    isc = """ISC License
+
+Copyright (c) 2020 Someone
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""" + ISC.split("copies.")[1]
+    found = licences_of(spark, isc, "Copyright (c) 2024 Acme. All rights reserved.", "Copyright Acme Inc.\n" + ISC)
+    assert [r[:3] for r in found] == [(0, "ISC", True), (1, "all-rights-reserved", True), (2, "ISC", True)]
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = learn_languages(docs.where("doc_id % 4 <> 2"))
