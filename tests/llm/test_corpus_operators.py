@@ -147,6 +147,14 @@ copyright notice and this permission notice appear in all copies.
     assert [r[:3] for r in found] == [(0, "ISC", True), (1, "all-rights-reserved", True), (2, "ISC", True)]
 
 
+def test_licences_within_longer_texts(spark):
+    header = "\n".join("# " + line for line in textwrap.wrap(APACHE_NOTICE, 70))
+    code = "\n\nimport os\nprint(os.name)\n"
+    found = licences_of(spark, "#!/bin/python\n# Copyright 2020 Someone\n#\n" + header + code, "/*\n" + MIT + "\n*/" + code,
+                        MIT + " More terms apply." + code, "All rights reserved.\n" * 3)
+    assert found == [(0, "Apache-2.0", False, 1), (1, "MIT", False, 1), (3, "all-rights-reserved", False, 3)]
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = learn_languages(docs.where("doc_id % 4 <> 2"))
