@@ -17,6 +17,7 @@ from tablelens.llm.quality_rules import learn_references, quality_verdict
 from tablelens.llm.shards import interleaved_shards
 from tablelens.llm.site_quality import learn_classifier, with_site_quality
 from tablelens.llm.token_counts import part_token_counts
+from tablelens.session import materialize
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,10 +105,17 @@ def keep_good_sites(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    groups = similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group that shares four fifths of its five-word shingles: that of the smallest id.
+
+    Rows are numbered, so that one row stays however often it is stored, with or without an id.
+    Texts without words are alike if their ids are.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = materialize(docs.withColumn("_row", row))  # written, so that the numbers stay the same
+    same_id = F.struct("_row.unnamed", "_row.doc_id", F.lit(-1).cast("long").alias("number"))
+    group = F.when(F.col("n_shingles") == 0, same_id).otherwise(F.col("component_id"))
+    kept = similar_documents(rows, "_row").groupBy(group).agg(F.min("_row").alias("_row"))
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tablelens.llm.fragments import candidate_keys, parity_sketch
+from tablelens.llm.jobs import keep_one_of_each
 from tablelens.llm.near_join import similar_documents
-from tests.llm.odd_rows import SCHEMA, documents
+from tests.llm.odd_rows import SCHEMA, documents, sentence
 
 
 def shingles(text, width):
@@ -59,3 +60,18 @@ def test_similar_sets_share_a_key(threshold):
         assert len(np.intersect1d(candidate_keys(base, threshold), candidate_keys(other, threshold)))
         bits = sum(int(x).bit_count() for x in (parity_sketch(base) ^ parity_sketch(other)).view(np.uint64))
         assert bits <= gone + added
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    one, two, three, four = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, one), (1, one), (2, one + " end"), (None, one), (None, two), (None, two), (None, two + " end"),
+            (3, three), (3, three), (4, ""), (4, ""), (5, None), (1, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [tuple(r) for r in kept.collect()]
+    assert sum(r in ((None, two), (None, two + " end")) for r in found) == 1
+    named = [(1, one), (1, four), (3, three), (4, ""), (5, None)]
+    assert sorted((r for r in found if r[0]), key=str) == sorted(named, key=str)
+    assert len(found) == 6
