@@ -8,12 +8,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablelens.llm.byte_bpe import round_trips
+from tablelens.llm.decontamination import benchmark_overlap
 from tablelens.llm.language_id import language_of, learn_languages
 from tablelens.llm.licenses import find_licenses, license_digests
 from tablelens.llm.near_join import similar_documents
 from tablelens.llm.order_minhash import edit_sensitivity
 from tablelens.llm.packing import packed_sequences
 from tablelens.llm.quality_rules import learn_references, quality_verdict
+from tablelens.llm.resampling import resample
 from tablelens.llm.shards import interleaved_shards
 from tablelens.llm.site_quality import learn_classifier, with_site_quality
 from tablelens.llm.token_counts import part_token_counts
@@ -93,6 +95,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.ambiguous")
 
 
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs resemble the benchmark's."""
+    return resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), percent=25)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in runs of ten words that a benchmark item also has, and which items."""
+    found = benchmark_overlap(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    named = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(named, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "passages")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return docs.where(quality_verdict(F.col("text"), F.col("lang"), learn_references(docs))["kept"])
