@@ -41,6 +41,13 @@ def histogram_step(span: Column, max_bins: int) -> Column:
     return F.array_min(F.filter(F.array(*cands), lambda c: span / c <= max_bins))
 
 
+def _class_number(cell: Column) -> Column:
+    """A target class as a number: true is 1, false is 0, and text counts if it reads as a number."""
+    read = F.when(cell["kind"] == "bool", (cell["text"] == "true").cast("double")).otherwise(cell["text"].try_cast("double"))
+    number = F.coalesce(cell["num"], read)
+    return F.when(~F.isnan(number), number)
+
+
 class Exploration:
     """Analysis plan and chart data for every dataset of a profile."""
 
@@ -191,7 +198,7 @@ class Exploration:
         ).where(F.col("c").isNotNull() & F.col("t").isNotNull())
         counts = exploded.groupBy(
             "dataset_id", "cat_pos", "target_pos",
-            F.col("c.text").alias("category"), F.col("t.text").alias("target_class"), F.col("t.num").alias("tnum"),
+            F.col("c.text").alias("category"), F.col("t.text").alias("target_class"), _class_number(F.col("t")).alias("tnum"),
         ).agg(F.count(F.lit(1)).alias("count"))
         kinds = counts.groupBy("dataset_id", "cat_pos", "target_pos").agg(
             F.array_sort(F.collect_set("tnum")).alias("tvals"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.numbers import double_text
 from tablelens.plans.workflow import Analysis
+from tablelens.session import materialize
 from tablelens.settings import DEFAULT
 
 JSON = {"ignoreNullFields": "false"}
@@ -176,6 +177,15 @@ def sql_prompt_rows(questions: DataFrame, a: Analysis, registry: DataFrame) -> D
                     prompt.alias("prompt")))
 
 
+def analysis_records(a: Analysis, names: DataFrame) -> DataFrame:
+    """One row per table to be kept: its findings as JSON text and both reports; ``names`` has (dataset_id, name)."""
+    return findings_json(a).join(a.reports(names), "dataset_id", "left").select(
+        F.sha2(F.concat(F.col("dataset_id"), F.lit("/analysis")), 256).substr(1, 32).alias("id"), "dataset_id",
+        F.current_timestamp().alias("created_at"), F.col("summary_json").alias("summary"),
+        F.col("profile_json").alias("profile"), F.col("issues_json").alias("issues"), F.col("plan_json").alias("plan"),
+        F.col("insights_json").alias("insights"), "markdown", "html")
+
+
 COMPLETION_SCHEMA = "prompt_id string, mode string, reply string, error string"
 
 
@@ -185,7 +195,9 @@ def complete_prompts(prompts: DataFrame, model: Callable[[str, str], str] | None
 
     ``mode`` is 'local' when no model is given, 'llm' when the call succeeds and
     'local_fallback' (reply = fallback, error set) when it fails and a fallback is
-    allowed; without fallback a failure gives mode 'error' and no reply.
+    allowed; without fallback a failure gives mode 'error' and no reply. The replies are
+    written before they are returned, so each prompt is sent once however often they are read;
+    only a task that is run again after a failure repeats its prompts.
     """
     def run(batches):
         for pdf in batches:
@@ -205,7 +217,7 @@ def complete_prompts(prompts: DataFrame, model: Callable[[str, str], str] | None
             yield pd.DataFrame({"prompt_id": pdf["prompt_id"], "mode": modes, "reply": replies, "error": errors})
 
     src = prompts.select(F.col("prompt_id").cast("string"), "system", "user", "fallback")
-    return src.mapInPandas(run, COMPLETION_SCHEMA)
+    return materialize(src.mapInPandas(run, COMPLETION_SCHEMA))
 
 
 def model_answers(local: DataFrame, prompts: DataFrame, model: Callable[[str, str], str] | None) -> DataFrame:

@@ -13,6 +13,7 @@ every rule downstream is written once and runs over all tables in a single job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,24 @@ def from_dataframe(df: DataFrame, dataset_id: str, order_col: str = ORD) -> RowS
     return RowSet(rows, columns, typed=True)
 
 
+def union_row_sets(*sets: RowSet) -> RowSet:
+    """Many typed tables, each with columns and a row order of its own, as one row set.
+
+    Orders are only compared within a table, so each kind of order gets a field that is null
+    elsewhere. Tables need different dataset ids.
+    """
+    if not all(s.typed for s in sets):
+        raise ValueError("only typed tables can be put together")
+    kinds = list(dict.fromkeys(s.rows.schema[ORD].dataType.simpleString() for s in sets))
+
+    def order(own: str) -> Column:
+        return F.struct(*(F.when(F.lit(k == own), F.col(ORD) if k == own else F.lit(None)).cast(k).alias(f"order{i}")
+                          for i, k in enumerate(kinds)))
+
+    rows = [s.rows.withColumn(ORD, order(s.rows.schema[ORD].dataType.simpleString())) if len(kinds) > 1 else s.rows for s in sets]
+    return RowSet(reduce(DataFrame.unionByName, rows), reduce(DataFrame.unionByName, [s.columns for s in sets]), typed=True)
+
+
 def _variant_cell(x: Column) -> Column:
     """Cell struct from ``struct<t: type name, v: variant>`` (the type is computed once per value)."""
     t, v = x["t"], x["v"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.pages import page_overview, write_pages
 from tablelens.operators.rowsets import from_stored, restrict
 from tablelens.plans.workflow import Analysis
 from tablelens.session import new_work_dir
@@ -195,6 +196,12 @@ def page_rows(spark: SparkSession, folder: str, offset: int = 1000, limit: int =
             .select("position", "dataset_id", "row_index", "id", "row_data"))
 
 
+def dataset_pages(spark: SparkSession, folder: str, page_size: int = 100) -> DataFrame:
+    """Every page of every registered dataset, with its owner and the row indexes it runs from and to."""
+    pages = write_pages(_rows(spark, folder), _registry(spark, folder), new_work_dir(spark, "pages"))
+    return page_overview(pages, page_size)
+
+
 def registry_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Registered datasets checked against what is stored for them."""
     reg = _registry(spark, folder)

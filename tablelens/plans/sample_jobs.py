@@ -57,14 +57,7 @@ def export_training_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append one analysis row per stored dataset: findings as JSON text plus both reports."""
-    a = catalog_analysis(spark, folder)
-    f = prompts.findings_json(a)
-    rep = a.reports(_names(spark, folder))
-    row = f.join(rep, "dataset_id", "left").select(
-        F.sha2(F.concat(F.col("dataset_id"), F.lit("/analysis")), 256).substr(1, 32).alias("id"), "dataset_id",
-        F.current_timestamp().alias("created_at"), F.col("summary_json").alias("summary"),
-        F.col("profile_json").alias("profile"), F.col("issues_json").alias("issues"), F.col("plan_json").alias("plan"),
-        F.col("insights_json").alias("insights"), "markdown", "html")
+    row = prompts.analysis_records(catalog_analysis(spark, folder), _names(spark, folder))
     out = new_work_dir(spark, "analysis-snapshots")
     row.write.mode("append").parquet(out)
     return spark.read.parquet(out)

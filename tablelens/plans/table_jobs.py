@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelens.functions.text import quoted
 from tablelens.operators.localize import localize_findings
-from tablelens.operators.profiling import KEYS
+from tablelens.operators.profiling import KEYS, corrected_types
 from tablelens.plans.workflow import Analysis, analyze_table
 from tablelens.session import new_work_dir
 from tablelens.sources.sinks import json_records, write_csv_folder
@@ -30,6 +31,11 @@ def analysis(spark: SparkSession, folder: str, language: str = "en", approximate
     return analyze_table(subscribers(spark, folder), TABLE, language=language, approximate=approximate)
 
 
+def _of_columns(spark: SparkSession, folder: str, *columns: str) -> Analysis:
+    """The analysis of a few columns; the others are not even read."""
+    return analyze_table(subscribers(spark, folder).select(ORD, *map(quoted, columns)), TABLE)
+
+
 def _col_keys(a: Analysis, column: str) -> DataFrame:
     return a.tp.columns.where(F.col("column") == column).select(*KEYS)
 
@@ -150,6 +156,21 @@ def quality_issues(spark: SparkSession, folder: str) -> DataFrame:
         "recommendation")
 
 
+def reanalyze_with_corrections(spark: SparkSession, folder: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Quality issues after a person has set the types of columns that were classified wrongly.
+
+    The corrected profile, and the plan and insights that follow from it, are kept in a fresh folder.
+    """
+    types = types or {"total_charges": "numerical_feature", "promo_code": "categorical_feature"}
+    given = corrected_types(spark, {(TABLE, column): t for column, t in types.items()})
+    a = analyze_table(subscribers(spark, folder), TABLE, corrections=given)
+    out = new_work_dir(spark, "corrected-analysis")
+    a.profile.write.parquet(f"{out}/profile")
+    a.plan.write.parquet(f"{out}/plan")
+    a.insights.write.parquet(f"{out}/insights")
+    return a.issues.select("position", "severity", "issue_type", "scope", "column", "affected", "rate")
+
+
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Issue, high-issue, missing-column and duplicate counts."""
     return analysis(spark, folder).quality_summary.drop("dataset_id")
@@ -169,32 +190,32 @@ def eda_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram(spark: SparkSession, folder: str, column: str = "monthly_charges") -> DataFrame:
     """Binned counts of a numeric column."""
-    a = analysis(spark, folder)
+    a = _of_columns(spark, folder, column)
     return a.ex.histogram(_col_keys(a, column)).select("bin_start", "bin_end", "count")
 
 
 def category_counts(spark: SparkSession, folder: str, column: str = "contract_type") -> DataFrame:
     """Most frequent values of a category column, nulls as 'Missing'."""
-    a = analysis(spark, folder)
+    a = _of_columns(spark, folder, column)
     return a.ex.category_counts(_col_keys(a, column)).select("rank", "value", "count")
 
 
 def target_distribution(spark: SparkSession, folder: str, column: str = "churn") -> DataFrame:
     """Class shares of the target."""
-    a = analysis(spark, folder)
+    a = _of_columns(spark, folder, column)
     return a.ex.class_shares(_col_keys(a, column)).select("rank", "class", "count", "share")
 
 
 def time_trend(spark: SparkSession, folder: str, column: str = "signup_date") -> DataFrame:
     """Rows per month of a date-text column."""
-    a = analysis(spark, folder)
+    a = _of_columns(spark, folder, column)
     return a.ex.time_trend(_col_keys(a, column)).select("month", "count")
 
 
 def target_rate_by_category(spark: SparkSession, folder: str, category: str = "contract_type",
                             target: str = "churn") -> DataFrame:
     """Rows and positive rate of a 0/1 target per category value."""
-    a = analysis(spark, folder)
+    a = _of_columns(spark, folder, category, target)
     cols = a.tp.columns
     c = cols.where(F.col("column") == category).select("dataset_id", F.col("col_pos").alias("cat_pos"))
     t = cols.where(F.col("column") == target).select("dataset_id", F.col("col_pos").alias("target_pos"))

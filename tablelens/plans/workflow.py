@@ -17,7 +17,7 @@ from tablelens.operators.insights import Insights
 from tablelens.operators.profiling import TableProfile
 from tablelens.operators.quality import QualityChecks
 from tablelens.operators.reports import build_reports
-from tablelens.operators.rowsets import RowSet, from_dataframe, from_stored
+from tablelens.operators.rowsets import RowSet, from_dataframe, from_stored, union_row_sets
 from tablelens.settings import DEFAULT, Settings
 from tablelens.sources.tables import ORD
 
@@ -30,8 +30,8 @@ class Analysis:
     """Every findings table for the datasets of a row set."""
 
     def __init__(self, rs: RowSet, language: str = "en", settings: Settings = DEFAULT,
-                 approximate: bool = False):
-        self.tp = TableProfile(rs, settings)
+                 approximate: bool = False, corrections: DataFrame | None = None):
+        self.tp = TableProfile(rs, settings, corrections=corrections)
         self.qc = QualityChecks(self.tp, settings, approximate)
         self.ex = Exploration(self.tp, settings)
         self.ins = Insights(self.qc, self.ex, language, settings)
@@ -113,6 +113,11 @@ def analyze_table(df: DataFrame, name: str, order_col: str = ORD, **kw) -> Analy
     return Analysis(from_dataframe(df, name, order_col), **kw)
 
 
+def analyze_tables(tables: dict[str, DataFrame], order_col: str = ORD, **kw) -> Analysis:
+    """One analysis of many typed tables, each under its name; every table is scanned by the same job."""
+    return Analysis(union_row_sets(*(from_dataframe(df, name, order_col) for name, df in tables.items())), **kw)
+
+
 def analyze_catalog(dataset_rows: DataFrame, registry: DataFrame, **kw) -> Analysis:
     """Analysis of every stored dataset (newest row per row index, registry columns)."""
     return Analysis(from_stored(dataset_rows, registry), **kw)

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the table ``<name>.parquet`` of a folder of tables: one file, or a folder of part files."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    return dir_stream(spark, path, spark.read.parquet(path).schema, max_files)
+    # A stream takes a plain path for a folder and fails on a file; a pattern may match either.
+    return dir_stream(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema, max_files)
 
 
 def dir_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
 from tablelens.operators import answers
+from tablelens.operators.prompts import complete_prompts
 
 RISK = ("risk", "issue", "problem", "quality", "风险", "问题", "质量")
 
@@ -66,3 +67,16 @@ def test_model_commentary_reaches_the_report(spark):
     assert [r.mode for r in text.collect()] == ["llm"]
     md = a.reports(model_text=text.select("dataset_id", "text")).collect()[0].markdown
     assert "Commentary made up for the test." in md
+
+
+def test_each_prompt_is_sent_once_however_often_replies_are_read(spark, scratch):
+    def model(system, user):
+        with open(f"{scratch}/calls", "a") as calls:
+            calls.write(f"{user}\n")
+        return user.upper()
+
+    table = spark.createDataFrame([(i, "", f"question {i}", "") for i in range(20)], "prompt_id long, system string, user string, fallback string")
+    replies = complete_prompts(table, model)
+    assert replies.count() == 20 and replies.join(replies.withColumnRenamed("reply", "again"), "prompt_id").where("reply = again").count() == 20
+    with open(f"{scratch}/calls") as calls:
+        assert sorted(calls) == sorted(f"question {i}\n" for i in range(20))

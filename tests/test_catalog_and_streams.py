@@ -1,5 +1,6 @@
 import json
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from tablelens.plans.workflow import Analysis
 from tablelens.sources.sinks import write_csv_folder, write_jsonl_folder
 from tablelens.sources.stored import latest_stored_rows
 from tablelens.streaming import jobs
-from tablelens.streaming.common import dir_stream, read_batches, read_latest_version
+from tablelens.streaming.common import dir_stream, read_batches, read_latest_version, start, table_stream
 
 
 def stored(spark):
@@ -73,6 +74,17 @@ def test_row_count_stream_survives_restart(spark, scratch):
     assert got == exp
 
 
+def test_a_table_is_streamed_from_one_file_or_many(spark, scratch):
+    spark.range(100).repartition(5).write.parquet(f"{scratch}/many.parquet")
+    part = next(Path(f"{scratch}/many.parquet").glob("part-*"))
+    Path(f"{scratch}/one.parquet").write_bytes(part.read_bytes())
+    for name, expected in (("many", 100), ("one", spark.read.parquet(f"{scratch}/one.parquet").count())):
+        seen = []
+        start(table_stream(spark, scratch, name), lambda batch, i, seen=seen: seen.append(batch.count()),
+              f"{scratch}/progress-{name}").awaitTermination()
+        assert sum(seen) == expected > 0
+
+
 def test_reply_stream_gives_each_reply_once(spark, scratch):
     # Replies made up for the test.
     replies = spark.createDataFrame([(i, i, ["SELECT 1", "DROP TABLE t", "x; y"][i % 3]) for i in range(12)],
