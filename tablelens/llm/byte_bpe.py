@@ -31,6 +31,8 @@ _NEVER = np.int64(1) << np.int64(62)
 REMEMBERED = 500_000
 #: Leaves of all trees that are merged side by side.
 LEAVES_AT_ONCE = 1 << 20
+#: Fewer pieces than this are merged one by one: work on arrays only pays for many of them.
+SIDE_BY_SIDE = 32
 
 
 class ByteBpe:
@@ -44,6 +46,7 @@ class ByteBpe:
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {(ranks[t[:i]] << 32) + ranks[t[i:]]: rank for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        self._rank_of_pair = pairs
         self._pairs = np.array(sorted(pairs), np.int64)
         self._merged = np.array([pairs[p] for p in self._pairs.tolist()], np.int64)
         self._known: dict[str, bytes] = {}
@@ -93,6 +96,45 @@ class ByteBpe:
             rows = rows[tree[rows, 1] < _NEVER]
         return [row[row >= 0] for row in ids]
 
+    def _merge_one(self, piece: bytes) -> np.ndarray:
+        """Ids of one piece of at least 2 bytes, with the same tree in plain lists."""
+        bits = len(piece).bit_length()
+        leaves, place, never = 1 << bits, (1 << bits) - 1, int(_NEVER)
+        rank_of = self._rank_of_pair.get
+        ids = self._byte_ids[np.frombuffer(piece, np.uint8)].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        tree = [never] * (2 * leaves)
+
+        def node(at: int) -> int:
+            rank = rank_of((ids[at] << 32) + ids[after[at]]) if after[at] < len(ids) else None
+            return never if rank is None else (rank << bits) + at
+
+        def put(at: int, value: int) -> None:
+            at += leaves
+            tree[at] = value
+            while at > 1:
+                at >>= 1
+                least = min(tree[2 * at], tree[2 * at + 1])
+                if tree[at] == least:
+                    return
+                tree[at] = least
+
+        tree[leaves:leaves + len(ids)] = map(node, range(len(ids)))
+        for at in range(leaves - 1, 0, -1):
+            tree[at] = min(tree[2 * at], tree[2 * at + 1])
+        while tree[1] < never:
+            at = tree[1] & place
+            gone = after[at]
+            ids[at], ids[gone] = tree[1] >> bits, -1
+            after[at] = after[gone]
+            if after[at] < len(ids):
+                before[after[at]] = at
+            put(gone, never)
+            put(at, node(at))
+            if before[at] >= 0:
+                put(before[at], node(before[at]))
+        return np.array([i for i in ids if i >= 0], np.int64)
+
     def _encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Ids of different pieces as little-endian 32-bit numbers."""
         done = {p: self._ranks[p].to_bytes(4, "little") for p in pieces if p in self._ranks}
@@ -101,6 +143,9 @@ class ByteBpe:
             if p not in done:
                 by_size.setdefault(1 << (len(p) - 1).bit_length(), []).append(p)
         for leaves, group in by_size.items():
+            if len(group) < SIDE_BY_SIDE:
+                done.update((p, self._merge_one(p).astype("<u4").tobytes()) for p in group)
+                continue
             step = max(1, LEAVES_AT_ONCE // leaves)
             for i in range(0, len(group), step):
                 part = group[i:i + step]

@@ -8,7 +8,6 @@ A few wrong bits do no harm, and a close second codeword shows that the text is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from tablelens.llm.words import as_bytes
 #: Trigrams are counted in so many buckets by hash.
 BUCKETS = 1 << 13
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes as trigrams see them: ASCII letters in lower case, other characters' bytes, and one mark for the rest.
 _SEEN = np.zeros(256, np.uint32)
 _SEEN[ord("a"):ord("z") + 1] = _SEEN[ord("A"):ord("Z") + 1] = np.arange(1, 27)
@@ -56,7 +54,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, how sure it is from 0 to 1, and whether a second language comes close."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0, True
         counts = trigram_counts(as_bytes(text))
         votes = counts @ self.weights / np.sqrt(counts.sum())

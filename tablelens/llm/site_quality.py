@@ -71,7 +71,7 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      label_col: str = "quality", most_rows: int = FITTED_ROWS) -> TextClassifier:
     """Fit on at most `most_rows` labelled documents; null labels, ids and texts are left out.
 
-    Only their features reach the driver. Without any labelled document all texts get even odds.
+    Only their features reach the driver, and only their ids and labels the executors. Without any labelled document all texts get even odds.
     """
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("good")).dropna()
               .orderBy(F.xxhash64("id"), "id").limit(most_rows))
@@ -81,7 +81,7 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def features_of(column: pa.Array) -> pa.Array:
         return pa.array([evidence(as_bytes(t.as_py())) for t in column], pa.list_(pa.float64()))
 
-    rows = texts.join(chosen, "id").select(features_of("text").alias("x"), "good").toPandas()
+    rows = texts.join(F.broadcast(chosen), "id").select(features_of("text").alias("x"), "good").toPandas()
     if not len(rows):
         return TextClassifier(np.zeros(CLASSES + 5), np.ones(CLASSES + 5), np.zeros(CLASSES + 6))
     return fit_classifier(np.stack(rows["x"]), rows["good"].to_numpy())

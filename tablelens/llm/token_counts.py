@@ -8,34 +8,21 @@ by a fixed rule, so that the parts always add up to the document.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tablelens.llm.batches import few_rows
-from tablelens.llm.byte_bpe import SPLIT_PATTERN
+from tablelens.llm.byte_bpe import byte_bpe
 
 #: Who gets a token that crosses a boundary: the part with its first byte, the part with its last
 #: byte, or the part with most of its bytes, the earlier one of two that have the same.
 RULES = ("first", "last", "most")
 
 
-@lru_cache(1)
-def _encoding(rank_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding and the byte length of every token, kept from task to task."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
-
-
 def attribute(token_lengths: np.ndarray, part_lengths: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per part; both lengths are in bytes and have the same sum. Empty parts get none."""
     ends = np.cumsum(token_lengths)
@@ -58,7 +45,8 @@ def part_token_counts(docs: DataFrame, parts: Column, rank_file: str, rule: str
 
     `parts` is an array of strings that make up the document when put together: its fields, or its
     sections. `part` counts from 0 and `start` is the part's first byte. A null part counts as
-    empty; a null or empty array gives no row; repeated rows stay and other columns are ignored.
+    empty; a null or empty array gives no row, nor does an empty table. Repeated rows stay and
+    other columns are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -66,15 +54,16 @@ def part_token_counts(docs: DataFrame, parts: Column, rank_file: str, rule: str
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, token_bytes = _encoding(ranks)
+        bpe = byte_bpe(ranks)
+        token_bytes = np.zeros(max(bpe.tokens) + 1, np.int64)
+        token_bytes[list(bpe.tokens)] = list(map(len, bpe.tokens.values()))
         for batch in few_rows(batches):
             rows, columns = [], []
-            for row, value in enumerate(batch.column(1)):
-                texts = [p or "" for p in value.as_py() or []]
+            documents = [[p or "" for p in value.as_py() or []] for value in batch.column(1)]
+            for row, (texts, ids) in enumerate(zip(documents, bpe.encode(["".join(d) for d in documents]))):
                 if not texts:
                     continue
                 sizes = np.array([len(t.encode("utf-8", "replace")) for t in texts], np.int64)
-                ids = np.array(encoding.encode_ordinary("".join(texts)), np.int64)
                 tokens = attribute(token_bytes[ids], sizes, rule)
                 rows += [row] * len(texts)
                 columns.append(np.stack([np.arange(len(texts)), np.cumsum(sizes) - sizes, sizes, tokens,

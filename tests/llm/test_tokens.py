@@ -56,6 +56,23 @@ def test_byte_bpe_equals_tiktoken(bpe, reference):
         assert bpe.decode(ids) == (text or "").encode()
 
 
+def test_byte_bpe_on_long_unbroken_texts(bpe, reference):
+    rng = random.Random(6)
+    letters = "".join(rng.choice("etaoinshrdlu") for _ in range(20_000))
+    for text in (letters, "a" * 20_001, " " * 5_000 + "x", "\n" * 4_097):
+        assert bpe.encode([text])[0].tolist() == reference.encode_ordinary(text)
+    for text in (letters * 50, " " * 1_000_000 + "end"):  # far beyond what the other library encodes
+        assert bpe.decode(bpe.encode([text])[0]) == text.encode()
+
+
+def test_one_by_one_equals_side_by_side(bpe):
+    rng = random.Random(3)
+    pieces = [bytes(rng.choice(b"abcdetion \xc3\xa9") for _ in range(rng.randint(2, 60))) for _ in range(300)]
+    for piece in pieces:
+        together = bpe._merge([piece], 1 << (len(piece) - 1).bit_length())[0]
+        assert bpe._merge_one(piece).tolist() == together.tolist()
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet=st.sampled_from(" \n\t\x1c 　abAé中0²'s.😀́"), max_size=40))
 def test_byte_bpe_on_any_text(bpe, reference, text):
@@ -148,3 +165,26 @@ def test_parts_add_up_to_the_document(spark):
     assert sum(r.n_tokens for r in found if r.doc_id == 1) == max(r.doc_tokens for r in found)
     fields = part_token_counts(docs, F.array("text", F.lit("tail")), path("byte_bpe_50k.tiktoken")).collect()
     assert {(r.doc_id, r.part): r.n_bytes for r in fields}[(2, 1)] == 4
+
+
+@pytest.mark.parametrize("rule", ["first", "last", "most"])
+def test_part_counts_equal_a_count_byte_by_byte(spark, reference, rule):
+    rng = random.Random(8)
+    texts = [r[1] for r in documents() if r[1] and len(r[1]) < 3000] + ["é—日本語 " * 9]
+    rows = []
+    for i, text in enumerate(texts):
+        cuts = sorted(rng.randint(0, len(text)) for _ in range(4))
+        rows.append((i, [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])], "x"))
+    table = spark.createDataFrame(rows + [(99, None, "x"), (98, ["", None], "x")], "doc_id long, pieces array<string>, part string")
+    got = {(r.doc_id, r.part): r.n_tokens for r in part_token_counts(table, F.col("pieces"), path("byte_bpe_multi_50k.tiktoken"), rule).collect()}
+    expected = {(98, 0): 0, (98, 1): 0}
+    for i, pieces, _ in rows:
+        part_of_byte = [p for p, piece in enumerate(pieces) for _ in piece.encode()]
+        expected |= {(i, p): 0 for p in range(len(pieces))}
+        at = 0
+        for token in reference.encode_ordinary("".join(pieces)):
+            own = part_of_byte[at:at + len(reference.decode_single_token_bytes(token))]
+            at += len(own)
+            part = {"first": own[0], "last": own[-1], "most": max(sorted(set(own)), key=own.count)}[rule]
+            expected[i, part] += 1
+    assert got == expected
