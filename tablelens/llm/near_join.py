@@ -3,8 +3,8 @@
 Each shingle set is cut along the global shingle order into fragments. Equal fragments propose
 pairs, the overlap of a proposed pair is counted fragment by fragment, and the counts are summed
 per pair. Pairs within a group of copies are never listed: each set is first compared with the
-leader of every fragment group it is in, and only sets that stay in different components are
-compared further.
+leader of every fragment group it is in, then with its neighbours in sorted order. Only sets that
+are still in different components are compared further.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tablelens.session import materialize
 
 #: Ranges of the shingle order whose overlaps are counted apart when a pair is verified.
 OVERLAP_FRAGMENTS = 4
+#: How many sets before and after it a set is compared with in sorted order.
+NEIGHBOURS = 4
 
 
 def shingle_signatures(docs: DataFrame, id_col: str, text_col: str, width: int, threshold: Fraction) -> DataFrame:
@@ -56,6 +58,32 @@ def _could_link(left: str, right: str, threshold: Fraction) -> str:
     return f"({bits}) * {down + up} <= {down - up} * {sizes}"
 
 
+def neighbour_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(a, b)`: sets that stand next to each other when sorted by their sketch and could be similar.
+
+    Near copies have most longs of the sketch in common, so sorting by it brings them together. It
+    is done once from each long on, so that a difference at the front does not part them. A group
+    of any size gives a few pairs per set.
+    """
+    up, down = threshold.numerator, threshold.denominator
+    turned = F.concat(F.slice("sketch", F.col("turn") + 1, SKETCH), F.slice("sketch", F.lit(1), F.col("turn")))
+    turns = sets.select("node", "n_shingles", "sketch", F.explode(F.sequence(F.lit(0), F.lit(SKETCH - 1))).alias("turn"))
+    turns = turns.select("node", "n_shingles", "turn", turned.alias("sketch"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, size, turn = (batch.column(i).to_numpy() for i in range(3))
+            sketch = batch.column(3).flatten().to_numpy().reshape(-1, SKETCH)
+            for apart in range(1, NEIGHBOURS + 1):
+                bits = np.bitwise_count(sketch[apart:] ^ sketch[:-apart]).sum(axis=1, dtype=np.int64)
+                near = (turn[apart:] == turn[:-apart]) & (bits * (down + up) <= (down - up) * (size[apart:] + size[:-apart]))
+                ends = node[apart:][near], node[:-apart][near]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+
+    ranged = turns.repartitionByRange("turn", "sketch").sortWithinPartitions("turn", "sketch")
+    return ranged.mapInArrow(compare, "a long, b long").distinct()
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, id_col: str, text_col: str, width: int,
                    threshold: Fraction) -> DataFrame:
     """Those of `pairs(a, b)` whose sets are similar enough, with overlaps counted per fragment and summed."""
@@ -119,13 +147,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stars = (stars.alias("s").join(facts.alias("x"), F.expr("s.a = x.node")).join(facts.alias("y"), F.expr("s.b = y.node"))
              .where(_could_link("x", "y", threshold)).select("a", "b"))
     links = materialize(checked(stars))
-    grown = connected_components(links)
 
-    placed = (members.select("key", "node").join(grown, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("key"))
-    rest = materialize(placed.join(open_keys, "key", "left_semi"))
+    def unsettled(links: DataFrame) -> DataFrame:
+        """Members of the keys whose sets are in different components."""
+        placed = (members.select("key", "node").join(connected_components(links), "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")))
+        open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low <> high").select("key"))
+        return materialize(placed.join(open_keys, "key", "left_semi"))
+
+    rest = unsettled(links)
+    places = rest.select("node", "component").distinct()
+    beside = neighbour_pairs(facts.join(places, "node", "left_semi"), threshold)
+    beside = beside.join(places.toDF("a", "of_a"), "a").join(places.toDF("b", "of_b"), "b").where("of_a <> of_b").select("a", "b")
+    links = materialize(links.union(checked(beside)))
+    rest = unsettled(links)
     keys = rest.groupBy("node").agg(F.collect_set("key").alias("keys"))  # a bounded number per set
     rest = materialize(rest.join(facts, "node").join(keys, "node"))
     # Similar sets share many keys; a pair is proposed at the smallest of them alone.

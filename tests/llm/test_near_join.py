@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tablelens.llm import near_join
 from tablelens.llm.fragments import candidate_keys, parity_sketch
 from tablelens.llm.jobs import keep_one_of_each
-from tablelens.llm.near_join import similar_documents
+from tablelens.llm.near_join import similar_documents, verified_links
 from tests.llm.odd_rows import SCHEMA, documents, sentence
 
 
@@ -34,6 +35,28 @@ def test_components_equal_brute_force(spark, width, threshold):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, width, threshold)
 
 
+def test_a_large_group_just_below_the_threshold_proposes_few_pairs(spark, monkeypatch):
+    # Copies of one text with two changed words each: most are too far apart, and those that are similar form chains.
+    rng = random.Random(9)
+    base = sentence(rng, 150).split()
+    rows = []
+    for i in range(700):
+        words = list(base)
+        for at in rng.sample(range(150), 2):
+            words[at] = f"new{rng.randint(0, 9**9)}"
+        rows.append((i, " ".join(words)))
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified_links(pairs, *rest)
+
+    monkeypatch.setattr(near_join, "verified_links", counted)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), width=3, threshold=Fraction(9, 10)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 3, Fraction(9, 10))
+    assert sum(compared) < 6 * len(rows), compared
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (None, "x y z"), (None, None)]
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
