@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.insights import Insights
+from tablelens.operators.localize import localize_findings
 
 
 def md_cell(x: Column) -> Column:
@@ -50,10 +51,9 @@ def build_reports(ins: Insights, names: DataFrame | None = None, model_text: Dat
     en = ins.en
     L = (lambda e, z: e) if en else (lambda e, z: z)
     summ = tp.summary
-    prof = tp.profile
-    iss = qc.issues
-    plan = ex.plan
-    ins_rows = ins.insights.where(F.col("position") > 0)
+    language = "en" if en else "zh"
+    prof, iss, plan, ins_rows = (localize_findings(t, language, rename=False)
+                                 for t in (tp.profile, qc.issues, ex.plan, ins.insights.where(F.col("position") > 0)))
 
     prof_md = _lines(prof, F.col("col_pos"), _md_row(F.col("column"), F.col("dtype"), F.col("smart_type"),
                      F.col("analysis_role"), F.col("missing_rate"), F.col("unique_count"), F.col("example_values")), "prof_md")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.localize import localize_findings
 from tablelens.operators.pages import page_overview, write_pages
 from tablelens.operators.rowsets import from_stored, restrict
 from tablelens.plans.workflow import Analysis
@@ -196,6 +197,15 @@ def page_rows(spark: SparkSession, folder: str, offset: int = 1000, limit: int =
             .select("position", "dataset_id", "row_index", "id", "row_data"))
 
 
+def catalog_chinese_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a Chinese Markdown and HTML report of every stored dataset; return the issues as the reports show them."""
+    a = Analysis(from_stored(_rows(spark, folder), _registry(spark, folder)), language="zh")
+    names = _registry(spark, folder).select(F.col("id").alias("dataset_id"), F.col("filename").alias("name"))
+    a.reports(names).write.parquet(new_work_dir(spark, "chinese-reports"))
+    return localize_findings(a.issues, "zh", rename=False).select(
+        "dataset_id", "position", "severity", "issue_type", "column", "metric", "details", "recommendation")
+
+
 def dataset_pages(spark: SparkSession, folder: str, page_size: int = 100) -> DataFrame:
     """Every page of every registered dataset, with its owner and the row indexes it runs from and to."""
     pages = write_pages(_rows(spark, folder), _registry(spark, folder), new_work_dir(spark, "pages"))
