@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.dates import parse_date_text
 from tablelens.functions.numbers import double_text, py_round
+from tablelens.operators.correlation import column_correlations
 from tablelens.operators.profiling import KEYS, TableProfile
 from tablelens.session import materialize
 from tablelens.settings import DEFAULT, Settings
@@ -222,28 +223,14 @@ class Exploration:
     def correlations(self, sets: DataFrame) -> DataFrame:
         """Pearson correlation of every ordered pair of the listed columns (``dataset_id, positions``).
 
-        Each row emits one value pair per column pair of its dataset (a count fixed by the
-        schema, not the data); pairs are then summed with partial aggregation.
+        Pairs with fewer than two rows, or where a column is constant, have no row.
         """
-        per_ds = sets.select("dataset_id", "positions")
-        rows = self.tp.rs.rows.join(per_ds, "dataset_id")
-        pairs = rows.select(
-            "dataset_id",
-            F.inline(F.flatten(F.transform("positions", lambda i: F.transform(
-                F.filter("positions", lambda j: j >= i),
-                lambda j: F.struct(i.alias("x_pos"), j.alias("y_pos"),
-                                   F.col("vals")[i - 1]["num"].alias("x"), F.col("vals")[j - 1]["num"].alias("y")),
-            )))),
-        ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        agg = pairs.groupBy("dataset_id", "x_pos", "y_pos").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
-        ).where((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0))
-        r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-        one = agg.select("dataset_id", "x_pos", "y_pos", py_round(r, 3).alias("correlation"))
-        both = one.unionByName(
-            one.where(F.col("x_pos") != F.col("y_pos")).select(
-                "dataset_id", F.col("y_pos").alias("x_pos"), F.col("x_pos").alias("y_pos"), "correlation"))
+        sets = sets.select("dataset_id", F.array_sort("positions").alias("positions"))
+        numbers = F.transform("positions", lambda i: F.col("vals")[i - 1]["num"])
+        found = column_correlations(self.tp.rs.rows.join(sets, "dataset_id").select("dataset_id", numbers.alias("numbers")))
+        both = found.join(sets, "dataset_id").select(
+            "dataset_id", F.col("positions")[F.col("x")].alias("x_pos"), F.col("positions")[F.col("y")].alias("y_pos"),
+            py_round(F.col("r"), 3).alias("correlation"))
         names = self.tp.columns.select("dataset_id", "col_pos", "column")
         return (
             both.join(names.withColumnRenamed("col_pos", "x_pos").withColumnRenamed("column", "feature_x"), ["dataset_id", "x_pos"])

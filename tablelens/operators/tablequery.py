@@ -8,12 +8,17 @@ word list is a guard against mistakes, not a sandbox; calls that reach into the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.sqltext import extract_sql, reaches_outside, screen_reason
 from tablelens.session import new_work_dir
 
+#: Statements that run side by side, so that small ones need not wait for a long one.
+AT_ONCE = 8
+
 
 def extracted(replies: DataFrame) -> DataFrame:
     """reply_id, question_id, sql."""
@@ -66,16 +71,19 @@ def run_statement(session: SparkSession, sql: str, max_rows: int = 500) -> tuple
 def table_query(spark: SparkSession, replies: DataFrame, table_path: str, max_rows: int = 500) -> DataFrame:
     """reply_id, status, rows_returned, truncated, error for every reply.
 
-    Each distinct allowed statement is planned and run once (statements repeat a lot);
+    Each distinct allowed statement is planned and run once, several at a time (statements repeat a lot);
     the outcome is joined back to every reply carrying it.
     """
     sc = screened(replies)
     distinct = [r["sql"] for r in sc.where(F.col("verdict") == "allowed").select("sql").distinct().collect()]
     session = query_session(spark, table_path=table_path)
-    outcomes = []
-    for sql in distinct:
+
+    def outcome(sql: str) -> tuple:
         status, rows, truncated, error = run_statement(session, sql, max_rows)
-        outcomes.append((sql, status, len(rows), truncated, error))
+        return sql, status, len(rows), truncated, error
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        outcomes = list(pool.map(outcome, distinct))
     schema = "sql string, status string, rows_returned bigint, truncated boolean, error string"
     res = spark.createDataFrame(outcomes, schema)
     allowed = sc.where(F.col("verdict") == "allowed").join(res, "sql", "left").select(
@@ -95,19 +103,25 @@ def statement_rows(spark: SparkSession, replies: DataFrame, table: DataFrame) ->
     """
     allowed = screened(replies).where(F.col("verdict") == "allowed").select("sql").distinct()
     session = query_session(spark, table=table)
-    written, failed = [], []
-    for sql in (r["sql"] for r in allowed.toLocalIterator()):
+
+    def write_rows(sql: str) -> tuple[str | None, str | None]:
+        """The folder with the statement's rows, or why it has none."""
         if reaches_outside(sql):
-            failed.append((sql, "the statement reaches outside the table it was given"))
-            continue
+            return None, "the statement reaches outside the table it was given"
         path = new_work_dir(spark, "statement-rows")
         try:
             found = session.sql(sql)
             body = F.to_json(F.struct(*[found[i] for i in range(len(found.columns))]), {"ignoreNullFields": "false"})
             found.select(F.lit(sql).alias("sql"), body.alias("row_data")).write.parquet(path)
-            written.append(path)
+            return path, None
         except Exception as e:  # any planning or runtime failure is reported as a value
-            failed.append((sql, f"{type(e).__name__}: {e}"))
+            return None, f"{type(e).__name__}: {e}"
+
+    statements = [r["sql"] for r in allowed.collect()]
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        outcomes = list(pool.map(write_rows, statements))
+    written = [path for path, _ in outcomes if path]
+    failed = [(sql, error) for sql, (_, error) in zip(statements, outcomes) if error]
     schema = "sql string, row_data string"
     rows = spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
     return rows, spark.createDataFrame(failed, "sql string, error string")
