@@ -49,6 +49,13 @@ def _class_number(cell: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
+def _spelled(cell: Column) -> Column:
+    """The text of a stored value; equal numbers get one spelling, 1.0 that of 1."""
+    whole = (cell["num"] == F.floor(cell["num"])) & (F.abs(cell["num"]) < float(2**53))
+    return F.when(whole, cell["num"].cast("long").cast("string")).when(cell["kind"] == "float", double_text(cell["num"])) \
+        .otherwise(cell["text"])
+
+
 class Exploration:
     """Analysis plan and chart data for every dataset of a profile."""
 
@@ -197,9 +204,11 @@ class Exploration:
                 F.col("vals")[p["cat_pos"] - 1].alias("c"), F.col("vals")[p["target_pos"] - 1].alias("t"),
             ))),
         ).where(F.col("c").isNotNull() & F.col("t").isNotNull())
+        # Only stored rows can spell the numbers of one column in two ways.
+        text = (lambda cell: cell["text"]) if self.tp.rs.typed else _spelled
         counts = exploded.groupBy(
             "dataset_id", "cat_pos", "target_pos",
-            F.col("c.text").alias("category"), F.col("t.text").alias("target_class"), _class_number(F.col("t")).alias("tnum"),
+            text(F.col("c")).alias("category"), text(F.col("t")).alias("target_class"), _class_number(F.col("t")).alias("tnum"),
         ).agg(F.count(F.lit(1)).alias("count"))
         kinds = counts.groupBy("dataset_id", "cat_pos", "target_pos").agg(
             F.array_sort(F.collect_set("tnum")).alias("tvals"))
