@@ -63,7 +63,8 @@ def neighbour_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Near copies have most longs of the sketch in common, so sorting by it brings them together. It
     is done once from each long on, so that a difference at the front does not part them. A group
-    of any size gives a few pairs per set.
+    of any size gives a few pairs per set. Sketches of large sets differ in about half their bits if
+    the sets have nothing in common; only pairs well below that are worth a comparison here.
     """
     up, down = threshold.numerator, threshold.denominator
     turned = F.concat(F.slice("sketch", F.col("turn") + 1, SKETCH), F.slice("sketch", F.lit(1), F.col("turn")))
@@ -76,7 +77,7 @@ def neighbour_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
             sketch = batch.column(3).flatten().to_numpy().reshape(-1, SKETCH)
             for apart in range(1, NEIGHBOURS + 1):
                 bits = np.bitwise_count(sketch[apart:] ^ sketch[:-apart]).sum(axis=1, dtype=np.int64)
-                near = (turn[apart:] == turn[:-apart]) & (bits * (down + up) <= (down - up) * (size[apart:] + size[:-apart]))
+                near = (turn[apart:] == turn[:-apart]) & (bits * (down + up) <= (down - up) * (size[apart:] + size[:-apart])) & (bits <= 64 * SKETCH // 3)
                 ends = node[apart:][near], node[:-apart][near]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
 
@@ -110,7 +111,8 @@ def verified_links(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, id_
                 ["node", "fragment", "shingles"])
 
     cuts = materialize(texts.select("text").mapInArrow(cut, "node long, fragment int, shingles array<long>"))
-    cuts = cuts.dropDuplicates(["node", "fragment"])
+    if not cuts.groupBy("node", "fragment").count().where("count > 1").isEmpty():
+        cuts = cuts.dropDuplicates(["node", "fragment"])  # moves all shingles, so only where rows are repeated
     left = cuts.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left"))
     right = cuts.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("right"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -135,7 +137,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed = signatures.select("node", F.explode("keys").alias("key"))
     groups = (keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
               .where("leader <> last").select("key", "leader"))
-    members = materialize(keyed.join(groups, "key").distinct())
+    # Written first, so that its size is known: while it is small, the many keys need not move again.
+    members = materialize(keyed.join(materialize(groups), "key").distinct())
     facts = (signatures.join(members.select("node").distinct(), "node", "left_semi")
              .select("node", "n_shingles", "sketch").dropDuplicates(["node"]))
     facts = materialize(facts)
