@@ -98,6 +98,23 @@ def test_retrieve_matches_brute_force_cosine(spark):
         assert got == exp, qid
 
 
+def test_best_chunks_are_the_same_however_questions_and_chunks_are_parted(spark, monkeypatch):
+    # Files and questions made up for the test; several chunks are equal, so their order decides.
+    words = ["churn", "rate", "median", "gap", "score", "index"]
+    files = [(f"kb/f{i:02}.md", " ".join(words[j % 6] for j in range(i % 9, i % 9 + 2 + i % 4))) for i in range(40)]
+    asked = [(i, f"{words[i % 6]} {words[i // 6 % 6]} {words[i % 5]}") for i in range(60)]
+    questions = spark.createDataFrame(asked, "question_id bigint, question string")
+    corpus = retrieval.read_corpus(spark.createDataFrame(files, "path string, content string"))
+    found = []
+    for chunks, parted in ((25_000, 10_000), (7, 11)):
+        monkeypatch.setattr(retrieval, "CHUNKS_PER_BLOCK", chunks)
+        monkeypatch.setattr(retrieval, "QUESTIONS_PER_PART", parted)
+        found.append(sorted(tuple(r) for r in retrieval.RetrievalIndex(corpus).search(questions).collect()))
+    assert found[0] == found[1] and len(found[0]) == 4 * len(asked)
+    for a, b in zip(found[0], found[0][1:]):
+        assert a[0] != b[0] or (-a[5], a[2]) < (-b[5], b[2])
+
+
 def test_snippet_cut(spark):
     long_text = ("word " * 100).strip()
     df = spark.createDataFrame([(long_text,), ("a  b\n\tc",), ("x" * 380,), ("x" * 381,)], "t string")
