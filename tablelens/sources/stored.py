@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 def latest_stored_rows(rows: DataFrame) -> DataFrame:
     """One current row per (dataset_id, row_index): the greatest id, plus its version count.
 
-    A single hash aggregation keyed by (dataset_id, row_index); partial aggregation
-    keeps one candidate per key per input partition, so a huge dataset spreads over
-    all reducers by row index.
+    Rows are dealt out in ranges of (dataset_id, row_index): a huge dataset spreads over
+    many tasks, and a small one stays together, so that later counts per dataset are
+    nearly complete before they are exchanged.
     """
     return (
-        rows.groupBy("dataset_id", "row_index")
+        rows.repartitionByRange("dataset_id", "row_index").groupBy("dataset_id", "row_index")
         .agg(
             F.max("id").alias("id"),
             F.max_by("row_data", "id").alias("row_data"),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators.profiling import corrected_types
-from tablelens.plans.workflow import analyze_table, analyze_tables
+from tablelens.operators.rowsets import from_stored
+from tablelens.plans.workflow import Analysis, analyze_table, analyze_tables
 
 ISSUE = ["position", "severity", "issue_type", "column", "affected", "rate"]
 
@@ -64,3 +65,15 @@ def test_targets_of_two_classes_give_a_rate(spark, kind, values):
     pair = spark.createDataFrame([("t", 1, 2)], "dataset_id string, cat_pos int, target_pos int")
     got = {(r.mode, r.category, r["count"], r.target_rate) for r in a.ex.target_by_category(pair).collect()}
     assert got == {("rate", "a", 20, 0.5), ("rate", "b", 20, 1.0)}
+
+
+def test_stored_rows_are_typed_without_a_cache_and_equal_numbers_count_once(spark):
+    # Stored rows made up for the test: one number in four spellings, and a column of mixed kinds.
+    bodies = ['{"a": 5, "b": 5}', '{"a": 5.0, "b": "5"}', '{"a": 5e0, "b": 5}', '{"a": 5.00, "b": 6.5}', '{"a": 7.25, "b": null}']
+    rows = spark.createDataFrame([(i, "d", i, body) for i, body in enumerate(bodies)], "id long, dataset_id string, row_index long, row_data string")
+    registry = spark.createDataFrame([("d", ["a", "b"])], "id string, columns array<string>")
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    profile = {r.column: r for r in Analysis(from_stored(rows, registry)).profile.collect()}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+    assert (profile["a"].dtype, profile["a"].unique_count, profile["a"].example_values) == ("double", 2, "5.0, 7.25")
+    assert (profile["b"].dtype, profile["b"].unique_count, profile["b"].missing_count) == ("string", 3, 1)
