@@ -1,12 +1,14 @@
 """One analysis of many typed tables, and analyses with corrected column types."""
 
 import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators.profiling import corrected_types
 from tablelens.operators.rowsets import from_stored
+from tablelens.plans import catalog_jobs
 from tablelens.plans.workflow import Analysis, analyze_table, analyze_tables
 
 ISSUE = ["position", "severity", "issue_type", "column", "affected", "rate"]
@@ -77,3 +79,16 @@ def test_stored_rows_are_typed_without_a_cache_and_equal_numbers_count_once(spar
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
     assert (profile["a"].dtype, profile["a"].unique_count, profile["a"].example_values) == ("double", 2, "5.0, 7.25")
     assert (profile["b"].dtype, profile["b"].unique_count, profile["b"].missing_count) == ("string", 3, 1)
+
+
+def test_profiles_of_many_datasets_are_written_as_one_table(spark, scratch, monkeypatch):
+    # Datasets made up for the test.
+    spark.createDataFrame([(f"d{i}", [f"c{i}"], "a.csv") for i in range(6)], "id string, columns array<string>, filename string") \
+        .write.parquet(f"{scratch}/datasets.parquet")
+    spark.createDataFrame([(i, f"d{i % 6}", i // 6, f'{{"c{i % 6}": {i}}}') for i in range(24)],
+                          "id long, dataset_id string, row_index long, row_data string").write.parquet(f"{scratch}/dataset_rows.parquet")
+    monkeypatch.setattr(catalog_jobs, "new_work_dir", lambda spark, name: f"{scratch}/{name}")
+    catalog_jobs.analyze_stored_catalog(spark, scratch)
+    assert not list(Path(scratch, "catalog-analysis", "profile").glob("dataset_id=*"))
+    written = spark.read.parquet(f"{scratch}/catalog-analysis/profile")
+    assert {(r.dataset_id, r.column) for r in written.collect()} == {(f"d{i}", f"c{i}") for i in range(6)}
