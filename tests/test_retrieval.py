@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tablelens.operators import retrieval
@@ -124,3 +125,20 @@ def test_snippet_cut(spark):
     assert got[1] == "a b c"
     assert got[2] == "x" * 380
     assert got[3] == "x" * 377 + "..."
+
+
+def test_rare_words_cost_only_their_chunks_and_frequent_ones_add_up_the_same():
+    rng = np.random.default_rng(3)
+    held = [np.flatnonzero(rng.random(400) < share) for share in (0.004, 0.01, 0.5, 0.9)]
+    held[1] = np.unique(np.append(held[1], held[0][:1]))   # one chunk has both rare words
+    weights = [rng.random(len(no)) for no in held]
+    block = retrieval._Block(held + [np.arange(400)], weights + [np.ones(400)])
+    for words in ([0], [0, 1], [2], [0, 2, 3], [0, 1, 2, 3]):
+        asked = rng.random(len(words))
+        expected = np.zeros(400)
+        for word, a in zip(words, asked):
+            expected[held[word]] += weights[word] * a
+        nos, sums = block.sums(np.array(words), asked)
+        assert np.allclose(sums, expected[nos]) and set(np.flatnonzero(expected)) <= set(nos)
+        if max(words) < 2:
+            assert list(nos) == list(np.flatnonzero(expected))
