@@ -1,7 +1,10 @@
 import random
 
 
+import re
+
 from tablelens.functions import double_text, parse_date_text, py_round
+from tablelens.settings import DATE_FORMATS
 
 
 def test_rounding_and_float_text_match_python(spark):
@@ -43,3 +46,10 @@ def test_localize_translates_values_messages_and_labels(spark):
     assert zh.columns == ["严重度", "问题类型", "字段", "指标", "说明", "建议"]
     r = zh.collect()[0]
     assert tuple(r) == ("高", "缺失值", "age", "12 缺失（4.0%）", "没有任何一行在此有取值。", "custom text")
+
+
+def test_only_texts_shaped_like_a_layout_are_parsed():
+    from tablelens.functions.dates import _shape
+    assert re.fullmatch(_shape("yyyy-M-d'T'H:m:s"), "2025-04-26T09:51:44")
+    assert not any(re.fullmatch(_shape(f), x) for f in DATE_FORMATS for x in ("72.5", "2024", "unknown", ""))
+    assert re.fullmatch(_shape("d MMM yyyy"), "5 Jan 2024")
