@@ -1,6 +1,4 @@
 import random
-
-
 import re
 
 from tablelens.functions import double_text, parse_date_text, py_round
