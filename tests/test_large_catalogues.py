@@ -1,4 +1,4 @@
-"""Plans for catalogues too large to be broadcast."""
+"""Plans for catalogues too large to be broadcast: how often stored text is exchanged, and how much one task sorts."""
 
 import json
 
@@ -21,6 +21,16 @@ def stored(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_stored_text_is_exchanged_once(stored, capsys):
+    rows = from_stored(*stored).rows
+    found = {(r.dataset_id, r._ord): [v and v.text for v in r.vals] for r in rows.collect()}
+    assert found == {("a", 0): ["0", "x0"], ("a", 1): ["1", "x1"], ("a", 9_999): ["2", "x2"], ("a", 10_000): ["3", "x0"],
+                     ("a", 25_000): ["5", "x2"], ("b", 0): ["1.5"]}
+    from_stored(*stored).rows.explain("formatted")
+    details = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in d and "row_data" in d for d in details) == 1
+
+
 def test_records_need_few_joins_in_one_task(spark, stored, capsys):
     names = spark.createDataFrame([("a", "first"), ("b", "second")], "dataset_id string, name string")
     records = analysis_records(Analysis(from_stored(*stored)), names)
